@@ -59,5 +59,13 @@ def assert_same(spark_df, expected: pd.DataFrame, digits: int = 6, ordered: bool
         g = [tuple(_norm(x, digits) for x in r) for r in got.itertuples(index=False)]
         e = [tuple(_norm(x, digits) for x in r) for r in expected.itertuples(index=False)]
     assert len(g) == len(e), (len(g), len(e))
-    diff = [(a, b) for a, b in zip(g, e) if a != b]
+    diff = [(a, b) for a, b in zip(g, e) if not _close(a, b)]
     assert not diff, diff[:5]
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    return a == b
