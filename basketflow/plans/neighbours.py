@@ -17,7 +17,9 @@ from basketflow.operators import recommend as rec
 from basketflow.operators import weights as wt
 from basketflow.operators.interactions import CLEAN_INTERACTIONS_SQL
 from basketflow.plans.context import MatrixContext, literal_ids, matrix_context
+from basketflow.sources.export import export, read_csv
 from basketflow.sources.model_store import load_model, read_model_folder, save_model
+from basketflow.sources.warehouse import scratch_path
 
 WEIGHTINGS = {
     "cosine": wt.cosine_product_norms,
@@ -222,3 +224,14 @@ SELECT * FROM ({NEW_ITEMS_COSINE_SQL}) a
 WHERE client_id IN (SELECT client_id FROM (SELECT DISTINCT client_id FROM ({POSITIVE_SQL}) p)
                     ORDER BY client_id LIMIT 100)
 """
+
+
+def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cosine new-item answers of all clients as CSV and JSON lines and
+    return the rows read back from the CSV with the declared schema."""
+    out = new_items_cosine(spark, data_dir)
+    csv_path, _ = export(out, scratch_path(spark, "export-recommendations"))
+    return read_csv(spark, csv_path, RECOMMENDATION_SCHEMA)
+
+
+EXPORT_RECOMMENDATIONS_SQL = NEW_ITEMS_COSINE_SQL

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.operators import graphs as gr
+from basketflow.operators import merging as merge
 from basketflow.operators import status as st
+from basketflow.operators.processors import run_chain
 from basketflow.sources.tables import read_table
 from basketflow.sources.warehouse import scratch_path
 
@@ -87,6 +89,37 @@ def validate_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def merge_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per execution and node input, the values its edges delivered, merged by the
+    input's rule (update, append, extend, union, first, last)."""
+    return merge.merge_inputs(_defs(spark, data_dir), _catalog(spark, data_dir),
+                              read_table(spark, data_dir, "execution_events"))
+
+
+# A chain of processor nodes over the flattened definitions: per node kind, how
+# many nodes and workflows use it, their mean field count and incoming edges.
+NODE_KIND_CHAIN = [
+    ("typed", "filter", {"condition": "type IS NOT NULL AND node_id IS NOT NULL"}, ["nodes"]),
+    ("slim", "transform", {"expressions": ["workflow_id", "node_id", "type", "n_fields"]}, ["typed"]),
+    ("fan_in", "aggregate", {"keys": ["workflow_id", "to_node"],
+                             "aggregations": ["count(*) AS n_in"]}, ["edges"]),
+    ("fan_in_named", "transform", {"expressions": ["workflow_id", "to_node AS node_id", "n_in"]},
+     ["fan_in"]),
+    ("joined", "join", {"on": ["workflow_id", "node_id"], "how": "left"}, ["slim", "fan_in_named"]),
+    ("per_kind", "sql", {"query": "SELECT type, count(*) AS n_nodes, count(DISTINCT workflow_id) "
+                                  "AS n_workflows, avg(n_fields) AS avg_fields, "
+                                  "sum(coalesce(n_in, 0)) AS n_edges_in FROM {joined} GROUP BY type"},
+     ["joined"]),
+]
+
+
+def processor_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filter, transform, aggregate, join and SQL processor nodes run as a chain over
+    the node and edge tables of the stored definitions."""
+    nodes, edges = gr.flatten_definitions(_defs(spark, data_dir))
+    return run_chain(spark, NODE_KIND_CHAIN, {"nodes": nodes, "edges": edges})
+
+
 def execution_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One status record per execution from its events."""
     return st.execution_status_rollup(read_table(spark, data_dir, "execution_events"))
@@ -243,3 +276,12 @@ SELECT DISTINCT * FROM (
 EXECUTION_STATUS_ROLLUP_SQL = st.EXECUTION_STATUS_ROLLUP_SQL
 NODE_STATUS_LATEST_SQL = st.NODE_STATUS_LATEST_SQL
 STOPPED_NODES_SQL = st.STOPPED_NODES_SQL.format(rollup=st.EXECUTION_STATUS_ROLLUP_SQL)
+PROCESSOR_NODES_SQL = f"""
+WITH {_N}, {_E},
+nodes AS (SELECT workflow_id, u.id AS node_id, u.type AS type, coalesce(len(u.fields), 0) AS n_fields FROM n),
+fan_in AS (SELECT workflow_id, c.to_node AS node_id, count(*) AS n_in FROM e GROUP BY 1, 2),
+joined AS (SELECT nodes.*, fan_in.n_in FROM nodes LEFT JOIN fan_in USING (workflow_id, node_id)
+           WHERE type IS NOT NULL AND node_id IS NOT NULL)
+SELECT type, count(*) AS n_nodes, count(DISTINCT workflow_id) AS n_workflows, avg(n_fields) AS avg_fields,
+       sum(coalesce(n_in, 0)) AS n_edges_in FROM joined GROUP BY type
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +45,15 @@ class StoredModel:
 
 def save_model(spark: SparkSession, folder: str, model_type: str, tables: dict[str, DataFrame],
                params: dict | None = None, roles: dict | None = None,
-               fingerprint: str = "") -> str:
-    """Write ``tables`` and the metadata row to a new version below ``folder``,
-    then point ``folder/current`` at it.  Returns the version path."""
+               fingerprint: str = "", writers: dict[str, Callable[[str], None]] | None = None) -> str:
+    """Write ``tables`` (and parts written by ``writers``, given their path) and
+    the metadata row to a new version below ``folder``, then point
+    ``folder/current`` at it.  Returns the version path."""
     version = f"{folder.rstrip('/')}/v-{uuid.uuid4().hex[:16]}"
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{version}/{name}")
+    for name, write in (writers or {}).items():
+        write(f"{version}/{name}")
     meta = spark.createDataFrame(
         [(model_type, json.dumps(params or {}, sort_keys=True),
           json.dumps(roles or DEFAULT_ROLES, sort_keys=True), sorted(tables), fingerprint)],
