@@ -82,44 +82,48 @@ _SCORE_SCHEMA = T.StructType([
 
 
 def _stack(vectors) -> np.ndarray:
-    return np.asarray([np.asarray(v, dtype=np.float64) for v in vectors], dtype=np.float64)
+    return np.stack([np.asarray(v, dtype=np.float64) for v in vectors]) if len(vectors) else np.zeros((0, 0))
+
+
+def _top_rows(scores: np.ndarray, pids: np.ndarray, ks: np.ndarray):
+    """Per row the top k column indices by score desc, then product id asc."""
+    for i in range(scores.shape[0]):
+        s = scores[i]
+        k = int(min(ks[i], len(pids)))
+        if k <= 0:
+            continue
+        valid = np.flatnonzero(np.isfinite(s))
+        if len(valid) > k:
+            kth = np.partition(s[valid], len(valid) - k)[len(valid) - k]
+            valid = valid[s[valid] >= kth]
+        if len(valid) == 0:
+            continue
+        yield i, valid[np.lexsort((pids[valid], -s[valid]))[:k]]
 
 
 def _score_units(units: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in units:
         out_c, out_p, out_s = [], [], []
-        for cl, pr, excl in zip(pdf["clients"], pdf["products"], pdf["excluded"]):
-            cids = np.asarray([r["client_id"] for r in cl], dtype=np.int64)
-            ks = np.asarray([r["k"] for r in cl], dtype=np.int64)
-            x = _stack([r["factors"] for r in cl])
-            xb = np.asarray([r["bias"] for r in cl], dtype=np.float64)
-            pids = np.asarray([r["product_id"] for r in pr], dtype=np.int64)
-            y = _stack([r["factors"] for r in pr])
-            yb = np.asarray([r["bias"] for r in pr], dtype=np.float64)
-            scores = x @ y.T + xb[:, None] + yb[None, :]
-            if excl is not None and len(excl):
-                row_of = {c: i for i, c in enumerate(cids)}
-                col_of = {p: j for j, p in enumerate(pids)}
-                for e in excl:
-                    i, j = row_of.get(e["client_id"]), col_of.get(e["product_id"])
-                    if i is not None and j is not None:
-                        scores[i, j] = -np.inf
-            for i in range(len(cids)):
-                s = scores[i]
-                k = int(min(ks[i], len(pids)))
-                if k <= 0:
-                    continue
-                valid = np.nonzero(np.isfinite(s))[0]
-                if len(valid) == 0:
-                    continue
-                if len(valid) > k:
-                    kth = np.partition(s[valid], len(valid) - k)[len(valid) - k]
-                    valid = valid[s[valid] >= kth]
-                order = np.lexsort((pids[valid], -s[valid]))[:k]
-                chosen = valid[order]
+        for row in pdf.itertuples(index=False):
+            cids = np.asarray(row.c_id, dtype=np.int64)
+            pids = np.asarray(row.p_id, dtype=np.int64)
+            x, y = _stack(row.c_vec), _stack(row.p_vec)
+            scores = (x @ y.T + np.asarray(row.c_bias, dtype=np.float64)[:, None]
+                      + np.asarray(row.p_bias, dtype=np.float64)[None, :])
+            if row.x_c is not None and len(row.x_c):
+                c_order, p_order = np.argsort(cids), np.argsort(pids)
+                xc, xp = np.asarray(row.x_c, dtype=np.int64), np.asarray(row.x_p, dtype=np.int64)
+                ci = np.searchsorted(cids, xc, sorter=c_order)
+                pi = np.searchsorted(pids, xp, sorter=p_order)
+                ok = (ci < len(cids)) & (pi < len(pids))
+                ci, pi, xc, xp = ci[ok], pi[ok], xc[ok], xp[ok]
+                rows, cols = c_order[ci], p_order[pi]
+                hit = (cids[rows] == xc) & (pids[cols] == xp)
+                scores[rows[hit], cols[hit]] = -np.inf
+            for i, chosen in _top_rows(scores, pids, np.asarray(row.c_k, dtype=np.int64)):
                 out_c.append(np.full(len(chosen), cids[i], dtype=np.int64))
                 out_p.append(pids[chosen])
-                out_s.append(s[chosen])
+                out_s.append(scores[i, chosen])
         if out_c:
             yield pd.DataFrame({"client_id": np.concatenate(out_c), "product_id": np.concatenate(out_p),
                                 "score": np.concatenate(out_s)})
@@ -129,6 +133,13 @@ def _score_units(units: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "score": pd.Series([], dtype="float64")})
 
 
+def _split(blocks: DataFrame, prefix: str, fields: list[str]) -> DataFrame:
+    """Turn a block's list of structs into aligned arrays, one per field."""
+    keep = [c for c in blocks.columns if c != "_b"]
+    return blocks.select(*keep, *[F.transform("_b", lambda e, f=f: e[f]).alias(f"{prefix}_{f}")
+                                  for f in fields])
+
+
 def blocked_top_k(clients: DataFrame, products: DataFrame, excluded: DataFrame | None,
                   k: int | str = 10, client_block: int = CLIENT_BLOCK,
                   product_block: int = PRODUCT_BLOCK) -> DataFrame:
@@ -148,25 +159,31 @@ def blocked_top_k(clients: DataFrame, products: DataFrame, excluded: DataFrame |
                         F.pmod(F.xxhash64("client_id"), F.lit(n_cb)).cast("int").alias("cb"))
     pr = products.select("product_id", "factors", "bias",
                          F.pmod(F.xxhash64("product_id"), F.lit(n_pb)).cast("int").alias("pb"))
-    cblocks = (cl.groupBy("cb").agg(F.collect_list(F.struct("client_id", "factors", "bias", "k"))
-                                    .alias("clients"))
+    # One list of structs per block, split into aligned arrays that reach pandas as numpy arrays.
+    cblocks = (_split(cl.groupBy("cb").agg(F.collect_list(F.struct(
+        F.col("client_id").alias("id"), F.col("factors").alias("vec"), "bias", "k")).alias("_b")),
+        "c", ["id", "vec", "bias", "k"])
                .withColumn("pb", F.explode(F.sequence(F.lit(0), F.lit(n_pb - 1)))))
-    pblocks = pr.groupBy("pb").agg(F.collect_list(F.struct("product_id", "factors", "bias"))
-                                   .alias("products"))
+    pblocks = _split(pr.groupBy("pb").agg(F.collect_list(F.struct(
+        F.col("product_id").alias("id"), F.col("factors").alias("vec"), "bias")).alias("_b")),
+        "p", ["id", "vec", "bias"])
     units = cblocks.join(pblocks, "pb")
     if excluded is not None:
         ex = (excluded.select("client_id", "product_id")
               .withColumn("cb", F.pmod(F.xxhash64("client_id"), F.lit(n_cb)).cast("int"))
               .withColumn("pb", F.pmod(F.xxhash64("product_id"), F.lit(n_pb)).cast("int"))
-              .groupBy("cb", "pb").agg(F.collect_list(F.struct("client_id", "product_id"))
-                                       .alias("excluded")))
+              .groupBy("cb", "pb").agg(F.collect_list(F.struct(
+                  F.col("client_id").alias("c"), F.col("product_id").alias("p"))).alias("_b"))
+              .select("cb", "pb", F.transform("_b", lambda e: e["c"]).alias("x_c"),
+                      F.transform("_b", lambda e: e["p"]).alias("x_p")))
         units = units.join(ex, ["cb", "pb"], "left")
     else:
-        units = units.withColumn("excluded", F.lit(None).cast(
-            "array<struct<client_id:bigint,product_id:bigint>>"))
+        units = (units.withColumn("x_c", F.lit(None).cast("array<bigint>"))
+                 .withColumn("x_p", F.lit(None).cast("array<bigint>")))
     # Spread the units so each task scores a few block pairs.
     units = units.repartition(max(1, n_cb * n_pb), "cb", "pb")
-    scored = units.select("clients", "products", "excluded").mapInPandas(_score_units, _SCORE_SCHEMA)
+    scored = (units.select("c_id", "c_vec", "c_bias", "c_k", "p_id", "p_vec", "p_bias", "x_c", "x_p")
+              .mapInPandas(_score_units, _SCORE_SCHEMA))
     if isinstance(k, str):
         limits = clients.select("client_id", F.col(k).cast("long").alias("_k"))
         ranked = top_n(scored.join(limits, "client_id"), ["client_id"],

@@ -18,6 +18,9 @@ PRODUCT_FEATURES = ["total_sold", "avg_quantity", "std_quantity", "n_buyers", "a
                     "min_price", "max_price", "minimal_price"]
 # Feature order of the regressor: client features, then product features.
 FEATURES = [f"u_{c}" for c in CLIENT_FEATURES] + [f"i_{c}" for c in PRODUCT_FEATURES]
+# Without a unit price only the quantity features exist (4 per side).
+QUANTITY_CLIENT_FEATURES = CLIENT_FEATURES[:4]
+QUANTITY_PRODUCT_FEATURES = PRODUCT_FEATURES[:4]
 
 
 def _std(col: str) -> Column:
@@ -27,45 +30,63 @@ def _std(col: str) -> Column:
 
 def client_features(inter: DataFrame) -> DataFrame:
     """Per client: quantity sum, mean and sample deviation, row count, plain sum,
-    mean and maximum of unit prices."""
-    return inter.groupBy("client_id").agg(
-        F.sum("quantity").alias("total_quantity"), F.avg("quantity").alias("avg_quantity"),
-        _std("quantity").alias("std_quantity"), F.count(F.lit(1)).alias("n_purchases"),
-        F.sum("unit_price").alias("total_spent"), F.avg("unit_price").alias("avg_price"),
-        F.max("unit_price").alias("max_price"))
+    mean and maximum of unit prices (the price features only when the
+    interactions carry a unit price)."""
+    aggs = [F.sum("quantity").alias("total_quantity"), F.avg("quantity").alias("avg_quantity"),
+            _std("quantity").alias("std_quantity"), F.count(F.lit(1)).alias("n_purchases")]
+    if "unit_price" in inter.columns:
+        aggs += [F.sum("unit_price").alias("total_spent"), F.avg("unit_price").alias("avg_price"),
+                 F.max("unit_price").alias("max_price")]
+    return inter.groupBy("client_id").agg(*aggs)
 
 
 def product_features(inter: DataFrame) -> DataFrame:
     """Per product: quantity sum, mean and sample deviation, row count, mean,
-    least and greatest unit price, and the listed minimal price (0 when null)."""
-    return inter.groupBy("product_id").agg(
-        F.sum("quantity").alias("total_sold"), F.avg("quantity").alias("avg_quantity"),
-        _std("quantity").alias("std_quantity"), F.count(F.lit(1)).alias("n_buyers"),
-        F.avg("unit_price").alias("avg_price"), F.min("unit_price").alias("min_price"),
-        F.max("unit_price").alias("max_price"),
-        F.coalesce(F.max("minimal_price"), F.lit(0.0)).alias("minimal_price"))
+    least and greatest unit price, and the listed minimal price (0 when null);
+    the price features only when the interactions carry a unit price."""
+    aggs = [F.sum("quantity").alias("total_sold"), F.avg("quantity").alias("avg_quantity"),
+            _std("quantity").alias("std_quantity"), F.count(F.lit(1)).alias("n_buyers")]
+    if "unit_price" in inter.columns:
+        aggs += [F.avg("unit_price").alias("avg_price"), F.min("unit_price").alias("min_price"),
+                 F.max("unit_price").alias("max_price"),
+                 F.coalesce(F.max("minimal_price"), F.lit(0.0)).alias("minimal_price")]
+    return inter.groupBy("product_id").agg(*aggs)
+
+
+def feature_names(cf: DataFrame, pf: DataFrame) -> list[str]:
+    """The regressor's feature columns present for these feature tables, in order."""
+    return ([f"u_{c}" for c in CLIENT_FEATURES if c in cf.columns]
+            + [f"i_{c}" for c in PRODUCT_FEATURES if c in pf.columns])
 
 
 def feature_columns(cf: DataFrame, pf: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Client and product features renamed to their u_/i_ feature names, as double."""
-    u = cf.select("client_id", *[F.col(c).cast("double").alias(f"u_{c}") for c in CLIENT_FEATURES])
-    i = pf.select("product_id", *[F.col(c).cast("double").alias(f"i_{c}") for c in PRODUCT_FEATURES])
+    u = cf.select("client_id", *[F.col(c).cast("double").alias(f"u_{c}")
+                                 for c in CLIENT_FEATURES if c in cf.columns])
+    i = pf.select("product_id", *[F.col(c).cast("double").alias(f"i_{c}")
+                                  for c in PRODUCT_FEATURES if c in pf.columns])
     return u, i
 
 
 def training_rows(inter: DataFrame, cf: DataFrame | None = None,
                   pf: DataFrame | None = None) -> DataFrame:
     """Each interaction with its client's and product's features; target quantity."""
-    u, i = feature_columns(cf if cf is not None else client_features(inter),
-                           pf if pf is not None else product_features(inter))
+    cf = cf if cf is not None else client_features(inter)
+    pf = pf if pf is not None else product_features(inter)
+    u, i = feature_columns(cf, pf)
     return (inter.select("line_id", "client_id", "product_id", "quantity")
             .join(u, "client_id").join(i, "product_id")
-            .select("line_id", "client_id", "product_id", *FEATURES, "quantity"))
+            .select("line_id", "client_id", "product_id", *feature_names(cf, pf), "quantity"))
+
+
+def present(rows: DataFrame) -> list[str]:
+    """The feature columns that ``rows`` carries, in feature order."""
+    return [f for f in FEATURES if f in rows.columns]
 
 
 def standard_stats(rows: DataFrame) -> DataFrame:
     """One row: mean and population deviation of every feature (``<f>_mean``, ``<f>_sd``)."""
-    return rows.agg(*[a for f in FEATURES for a in (
+    return rows.agg(*[a for f in present(rows) for a in (
         F.avg(f).alias(f"{f}_mean"), F.stddev_pop(f).alias(f"{f}_sd"))])
 
 
@@ -74,7 +95,7 @@ def apply_standard(rows: DataFrame, stats: DataFrame, keep: list[str]) -> DataFr
     out = rows.crossJoin(F.broadcast(stats))
     scaled = [((F.col(f) - F.col(f"{f}_mean"))
                / F.when(F.col(f"{f}_sd") != 0, F.col(f"{f}_sd")).otherwise(F.lit(1.0))).alias(f)
-              for f in FEATURES]
+              for f in present(rows)]
     return out.select(*keep, *scaled)
 
 
@@ -84,36 +105,38 @@ def scaled_standard(rows: DataFrame) -> DataFrame:
 
 def scaled_minmax(rows: DataFrame) -> DataFrame:
     """(x - min) / (max - min) per feature; a constant column becomes 0."""
-    stats = rows.agg(*[a for f in FEATURES for a in (
+    feats = present(rows)
+    stats = rows.agg(*[a for f in feats for a in (
         F.min(f).alias(f"{f}_min"), F.max(f).alias(f"{f}_max"))])
     out = rows.crossJoin(F.broadcast(stats))
-    span = {f: F.col(f"{f}_max") - F.col(f"{f}_min") for f in FEATURES}
+    span = {f: F.col(f"{f}_max") - F.col(f"{f}_min") for f in feats}
     scaled = [F.when(span[f] != 0, (F.col(f) - F.col(f"{f}_min")) / span[f])
-              .otherwise(F.lit(0.0)).alias(f) for f in FEATURES]
+              .otherwise(F.lit(0.0)).alias(f) for f in feats]
     return out.select("line_id", *scaled)
 
 
 def _robust(rows: DataFrame, quartiles: DataFrame) -> DataFrame:
     """(x - median) / (Q3 - Q1) with quartiles given as rows (feature, q0, q1, q2)."""
-    wide = quartiles.agg(*[a for f in FEATURES for a in (
+    feats = present(rows)
+    wide = quartiles.agg(*[a for f in feats for a in (
         F.max(F.when(F.col("feature") == f, F.col("q0"))).alias(f"{f}_q1"),
         F.max(F.when(F.col("feature") == f, F.col("q1"))).alias(f"{f}_med"),
         F.max(F.when(F.col("feature") == f, F.col("q2"))).alias(f"{f}_q3"))])
     out = rows.crossJoin(F.broadcast(wide))
-    iqr = {f: F.col(f"{f}_q3") - F.col(f"{f}_q1") for f in FEATURES}
+    iqr = {f: F.col(f"{f}_q3") - F.col(f"{f}_q1") for f in feats}
     scaled = [((F.col(f) - F.col(f"{f}_med")) / F.when(iqr[f] != 0, iqr[f]).otherwise(F.lit(1.0)))
-              .alias(f) for f in FEATURES]
+              .alias(f) for f in feats]
     return out.select("line_id", *scaled)
 
 
 def scaled_robust(rows: DataFrame, spark: SparkSession) -> DataFrame:
     """Robust scaling with exact linearly interpolated quartiles."""
-    return _robust(rows, exact_quantiles(rows, spark, FEATURES, [0.25, 0.5, 0.75]))
+    return _robust(rows, exact_quantiles(rows, spark, present(rows), [0.25, 0.5, 0.75]))
 
 
 def approx_scaled_robust(rows: DataFrame) -> DataFrame:
     """Robust scaling with sketch quartiles (rank error at most n/10000)."""
-    return _robust(rows, approx_quantiles(rows, FEATURES, [0.25, 0.5, 0.75]))
+    return _robust(rows, approx_quantiles(rows, present(rows), [0.25, 0.5, 0.75]))
 
 
 def hash_split(rows: DataFrame, bands: list[tuple[str, float]], seed: int = 42,
@@ -142,3 +165,20 @@ def one_hot_category(products: DataFrame) -> DataFrame:
     vec = F.transform(F.array_repeat(F.lit(0.0), F.col("_n")),
                       lambda x, i: F.when(i == F.col("_idx"), F.lit(1.0)).otherwise(x))
     return out.select("product_id", vec.alias("category_vector"))
+
+
+SCALERS = ("standard", "minmax", "robust")
+
+
+def scale(rows: DataFrame, method: str | None, spark: SparkSession | None = None) -> DataFrame:
+    """Scale the training features by ``method`` (standard, minmax, robust);
+    None leaves the rows as they are."""
+    if method is None:
+        return rows
+    if method == "standard":
+        return scaled_standard(rows)
+    if method == "minmax":
+        return scaled_minmax(rows)
+    if method == "robust":
+        return scaled_robust(rows, spark or rows.sparkSession)
+    raise ValueError(f"unknown scaler '{method}'; known: {list(SCALERS)}")

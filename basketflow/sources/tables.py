@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _KV = T.ArrayType(T.StructType([
@@ -151,3 +152,18 @@ class OrderTables:
             clients=clients,
             products=products,
         )
+
+
+def read_definitions_json(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Workflow definitions stored as JSON documents (one per file, multi-line
+    allowed) read with the declared schema: (parsed definitions, documents that
+    do not parse, with their raw text)."""
+    corrupt = "_corrupt_record"
+    schema = T.StructType(SCHEMAS["workflow_definitions"].fields + [T.StructField(corrupt, T.StringType())])
+    raw = (spark.read.schema(schema).option("multiLine", "true").option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", corrupt).json(folder)
+           .withColumn("_source", F.input_file_name())).persist()
+    good = raw.where(F.col(corrupt).isNull() & F.col("workflow_id").isNotNull()).drop(corrupt, "_source")
+    bad = raw.where(F.col(corrupt).isNotNull() | F.col("workflow_id").isNull()).select(
+        F.col("_source").alias("source"), F.col(corrupt).alias("raw"))
+    return good, bad

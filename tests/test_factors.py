@@ -17,7 +17,8 @@ def _brute(xs, ys, excl, k):
     out = {}
     for c, (xv, xb) in xs.items():
         cands = [(-(float(np.dot(xv, yv)) + xb + yb), p) for p, (yv, yb) in ys.items() if (c, p) not in excl]
-        out[c] = [p for _, p in sorted(cands)[:k]]
+        if cands:
+            out[c] = [p for _, p in sorted(cands)[:k]]
     return out
 
 
