@@ -136,8 +136,12 @@ def _score_units(units: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _split(blocks: DataFrame, prefix: str, fields: list[str]) -> DataFrame:
     """Turn a block's list of structs into aligned arrays, one per field."""
     keep = [c for c in blocks.columns if c != "_b"]
-    return blocks.select(*keep, *[F.transform("_b", lambda e, f=f: e[f]).alias(f"{prefix}_{f}")
-                                  for f in fields])
+    return blocks.select(*keep, *[F.transform("_b", _field(f)).alias(f"{prefix}_{f}") for f in fields])
+
+
+def _field(name: str):
+    """A one-argument lambda for ``transform`` that extracts one struct field."""
+    return lambda e: e[name]
 
 
 def blocked_top_k(clients: DataFrame, products: DataFrame, excluded: DataFrame | None,

@@ -26,17 +26,14 @@ JOINED_COLUMNS = ["line_id", "quantity", "unit_price", "client_id", "product_id"
 def _orders_with_client(t: OrderTables) -> DataFrame:
     """Orders whose client is a known client account: (delivery_order_id, client_id)."""
     clients = t.clients.select(F.col("id").alias("client_id"))
-    return (t.orders.where(F.col("client_id").isNotNull())
+    return (t.distinct_orders("client_id")
             .select(F.col("id").alias("delivery_order_id"), "client_id")
             .join(clients, "client_id", "left_semi"))
 
 
-def _line_rows(lines: DataFrame, *required: str) -> DataFrame:
-    keep = lines
-    for name in required:
-        keep = keep.where(F.col(name).isNotNull())
-    return keep.select(F.col("id").alias("line_id"), "delivery_order_id", "product_id",
-                       "quantity", "unit_price")
+def _line_rows(t: OrderTables, *required: str) -> DataFrame:
+    return t.distinct_lines(*required).select(
+        F.col("id").alias("line_id"), "delivery_order_id", "product_id", "quantity", "unit_price")
 
 
 def clean_interactions(t: OrderTables) -> DataFrame:
@@ -45,7 +42,7 @@ def clean_interactions(t: OrderTables) -> DataFrame:
     (returns) and zero prices are kept."""
     products = (t.products.where(F.col("minimal_price").isNotNull())
                 .select(F.col("id").alias("product_id"), "minimal_price"))
-    lines = _line_rows(t.lines, "product_id", "quantity", "unit_price")
+    lines = _line_rows(t, "product_id", "quantity", "unit_price")
     return (lines.join(_orders_with_client(t), "delivery_order_id")
             .join(products, "product_id")
             .select(*CLEAN_COLUMNS))
@@ -53,7 +50,7 @@ def clean_interactions(t: OrderTables) -> DataFrame:
 
 def _matched_lines(t: OrderTables) -> DataFrame:
     """Lines with a known order and client and a product id, nulls elsewhere kept."""
-    lines = _line_rows(t.lines, "product_id")
+    lines = _line_rows(t, "product_id")
     return lines.join(_orders_with_client(t), "delivery_order_id")
 
 

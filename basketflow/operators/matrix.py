@@ -111,7 +111,7 @@ def product_quantity_summary(t: OrderTables) -> DataFrame:
     Lines are aggregated per product before the join, so the best-selling
     product is reduced map-side to one partial row per task.
     """
-    per_product = (t.lines.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
+    per_product = (t.distinct_lines("product_id", "quantity")
                    .groupBy("product_id")
                    .agg(F.min("quantity").alias("minimum"), F.max("quantity").alias("maximum"),
                         F.sum("quantity").alias("quantity")))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.ranking import top_n
+from basketflow.sources.warehouse import materialize
 
 DEFAULT_K = 20
 DEFAULT_BLOCK = 1024
@@ -27,6 +28,8 @@ def pair_similarity(weights: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame
               .agg(F.ceil(F.count(F.lit(1)) / F.lit(float(block))).cast("int").alias("_nb")))
     w = (weights.join(degree, "client_id")
          .withColumn("_blk", F.pmod(F.xxhash64("product_id"), F.col("_nb")).cast("int")))
+    # Both sides of the self-join read one written copy of the blocked weights.
+    w = materialize(w, weights.sparkSession, "blocked-weights")
     every = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
     left = w.select("client_id", F.col("_blk").alias("_a"), every.alias("_b"),
                     F.col("product_id"), F.col("weight").alias("_wi"))

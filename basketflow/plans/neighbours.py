@@ -157,6 +157,18 @@ def similar_items_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     return nbr.similar_from_neighbors(train_neighbors(ctx, "cosine"), ctx.tables.products)
 
 
+def similar_items_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most similar other products per product from the TF-IDF lists."""
+    ctx = matrix_context(spark, data_dir)
+    return nbr.similar_from_neighbors(train_neighbors(ctx, "tfidf"), ctx.tables.products)
+
+
+def similar_items_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most similar other products per product from the BM25 lists."""
+    ctx = matrix_context(spark, data_dir)
+    return nbr.similar_from_neighbors(train_neighbors(ctx, "bm25"), ctx.tables.products)
+
+
 def blocked_items_new_items(spark: SparkSession, data_dir: str,
                             blocked: list[int] | None = None) -> DataFrame:
     """Cosine new-item answers with a configured block-list removed before the cut."""
@@ -219,6 +231,8 @@ FROM v JOIN s USING (product_id)
 NEW_ITEMS_COSINE_WEIGHTED_SQL = rec.NEW_ITEMS_SQL.format(
     ratings=_V_SQL, neighbors=nbr.NEIGHBORS_SQL.format(weights=_V_UNIT_SQL), bought=_BOUGHT_SQL)
 SIMILAR_ITEMS_COSINE_SQL = nbr.SIMILAR_FROM_NEIGHBORS_SQL.format(neighbors=NEIGHBORS_COSINE_SQL)
+SIMILAR_ITEMS_TFIDF_SQL = nbr.SIMILAR_FROM_NEIGHBORS_SQL.format(neighbors=NEIGHBORS_TFIDF_SQL)
+SIMILAR_ITEMS_BM25_SQL = nbr.SIMILAR_FROM_NEIGHBORS_SQL.format(neighbors=NEIGHBORS_BM25_SQL)
 FIRST_CLIENTS_NEW_ITEMS_SQL = f"""
 SELECT * FROM ({NEW_ITEMS_COSINE_SQL}) a
 WHERE client_id IN (SELECT client_id FROM (SELECT DISTINCT client_id FROM ({POSITIVE_SQL}) p)

@@ -133,6 +133,18 @@ class OrderTables:
     orders: DataFrame
     clients: DataFrame
     products: DataFrame
+    raw_lines: DataFrame
+    raw_orders: DataFrame
+
+    def distinct_lines(self, *non_null: str) -> DataFrame:
+        """Lines with the given columns non-null, once per id.  The filter runs
+        before the deduplication (copies pass or fail together), so it reaches
+        the Parquet scan and fewer rows are shuffled."""
+        return _filtered(self.raw_lines, non_null).dropDuplicates(["id"])
+
+    def distinct_orders(self, *non_null: str) -> DataFrame:
+        """Orders with the given columns non-null, once per id."""
+        return _filtered(self.raw_orders, non_null).dropDuplicates(["id"])
 
     @staticmethod
     def load(spark: SparkSession, data_dir: str) -> "OrderTables":
@@ -151,9 +163,17 @@ class OrderTables:
             orders=orders.dropDuplicates(["id"]),
             clients=clients,
             products=products,
+            raw_lines=lines,
+            raw_orders=orders,
         )
 
 
+def _filtered(df: DataFrame, non_null) -> DataFrame:
+    for name in non_null:
+        df = df.where(F.col(name).isNotNull())
+    return df
+
+
 def read_definitions_json(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Workflow definitions stored as JSON documents (one per file, multi-line
     allowed) read with the declared schema: (parsed definitions, documents that

@@ -23,6 +23,8 @@ QUERIES = [
     (nb.new_items_cosine_weighted, nb.NEW_ITEMS_COSINE_WEIGHTED_SQL),
     (nb.repurchase_cosine, nb.REPURCHASE_COSINE_SQL),
     (nb.similar_items_cosine, nb.SIMILAR_ITEMS_COSINE_SQL),
+    (nb.similar_items_tfidf, nb.SIMILAR_ITEMS_TFIDF_SQL),
+    (nb.similar_items_bm25, nb.SIMILAR_ITEMS_BM25_SQL),
     (nb.blocked_items_new_items, nb.NEW_ITEMS_COSINE_SQL),
     (nb.first_clients_new_items, nb.FIRST_CLIENTS_NEW_ITEMS_SQL),
     (nb.store_and_reload_model, nb.NEIGHBORS_COSINE_SQL),
