@@ -16,11 +16,13 @@ window with a partial limit before its shuffle.
 
 from __future__ import annotations
 
+import sys
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -237,3 +239,8 @@ def similar_by_factors(factors: DataFrame, products: DataFrame, n: int = 10) ->
                        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("score"))).alias("score"))
             .join(names, "similar_id", "left")
             .select("product_id", "rank", "similar_id", "name", "score"))
+
+
+# The batch functions above run in Python workers; shipping this module's
+# functions by value lets executors run them without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

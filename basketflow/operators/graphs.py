@@ -13,9 +13,11 @@ each definition, and spread over as many tasks as there are input splits.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -373,3 +375,8 @@ def workflow_validity(defs: DataFrame, problems: DataFrame) -> DataFrame:
     return (defs.select("workflow_id").join(counts, "workflow_id", "left")
             .select("workflow_id", F.col("n_problems").isNull().alias("valid"),
                     F.coalesce("n_problems", F.lit(0)).alias("n_problems")))
+
+
+# The batch functions above run in Python workers; shipping this module's
+# functions by value lets executors run them without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,7 +2,8 @@
 
 sim(i, j) = sum over clients c of a(i, c) * a(j, c) for a weighting ``a`` of
 the purchase matrix.  The work is a self-join of the matrix on the client,
-whose size is the sum of squared client degrees; a client who bought most of
+whose size is the sum of squared client degrees (halved: the similarity is
+symmetric, so each unordered pair is summed once and then mirrored); a client who bought most of
 the catalogue would put the square of its degree into one join task.  Each
 client's products are therefore hashed into ceil(degree / block) blocks and the
 join runs per (client, block, block) pair: exact, and no join key holds more
@@ -35,9 +36,14 @@ def pair_similarity(weights: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame
                     F.col("product_id"), F.col("weight").alias("_wi"))
     right = w.select("client_id", every.alias("_a"), F.col("_blk").alias("_b"),
                      F.col("product_id").alias("neighbor_id"), F.col("weight").alias("_wj"))
-    return (left.join(right, ["client_id", "_a", "_b"])
+    # sim is symmetric: sum each unordered pair once, then mirror it.
+    half = (left.join(right, ["client_id", "_a", "_b"])
+            .where(F.col("product_id") <= F.col("neighbor_id"))
             .groupBy("product_id", "neighbor_id")
             .agg(F.sum(F.col("_wi") * F.col("_wj")).alias("sim")))
+    mirror = (half.where(F.col("product_id") != F.col("neighbor_id"))
+              .select(F.col("neighbor_id").alias("product_id"), F.col("product_id").alias("neighbor_id"), "sim"))
+    return half.unionByName(mirror)
 
 
 def top_neighbors(sim: DataFrame, k: int = DEFAULT_K) -> DataFrame:

@@ -5,22 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketflow.operators import factors as fx
 from basketflow.operators import sgd_factors as sg
 from basketflow.operators.weights import bm25_client_weights
-from basketflow.plans.context import MatrixContext, matrix_context
+from basketflow.plans.context import MatrixContext, matrix_context, matrix_fingerprint
 from basketflow.sources.model_store import load_model, save_model
 
 
-def matrix_fingerprint(ctx: MatrixContext) -> str:
-    """Size and total of the positive matrix: a stored model is reused only for
-    the matrix it was trained on."""
-    row = ctx.positive.agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")).first()
-    return f"{row.n}:{round(float(row.s or 0.0), 6)}"
-
-
 TRAINERS: dict[str, Callable[[DataFrame, SparkSession], DataFrame]] = {
     "als": fx.train_als,
     "bpr": sg.train_bpr,

@@ -16,7 +16,7 @@ from basketflow.operators import neighbors as nbr
 from basketflow.operators import recommend as rec
 from basketflow.operators import weights as wt
 from basketflow.operators.interactions import CLEAN_INTERACTIONS_SQL
-from basketflow.plans.context import MatrixContext, literal_ids, matrix_context
+from basketflow.plans.context import MatrixContext, literal_ids, matrix_context, matrix_fingerprint
 from basketflow.sources.export import export, read_csv
 from basketflow.sources.model_store import load_model, read_model_folder, save_model
 from basketflow.sources.warehouse import scratch_path
@@ -56,13 +56,21 @@ def train_neighbors(ctx: MatrixContext, kind: str, k: int = nbr.DEFAULT_K,
     table = nbr.neighbors(WEIGHTINGS[kind](pos), k)
     name = f"{kind}_weighted" if weighted else kind
     version = save_model(ctx.spark, ctx.model_folder(name), kind, {"neighbors": table},
-                         params={"K": k, "use_weighted": weighted})
+                         params={"K": k, "use_weighted": weighted},
+                         fingerprint=matrix_fingerprint(ctx))
     return read_model_folder(ctx.spark, version, kind, {"neighbors": NEIGHBOR_SCHEMA}).tables["neighbors"]
 
 
-def stored_or_trained_neighbors(ctx: MatrixContext, kind: str) -> DataFrame:
-    stored = load_model(ctx.spark, ctx.model_folder(kind), kind, {"neighbors": NEIGHBOR_SCHEMA})
-    return stored.tables["neighbors"] if stored else train_neighbors(ctx, kind)
+def stored_or_trained_neighbors(ctx: MatrixContext, kind: str, k: int = nbr.DEFAULT_K,
+                                weighted: bool = False) -> DataFrame:
+    """The stored ``kind`` neighbour model when it was trained on this matrix with
+    these settings, else a newly trained and stored one."""
+    name = f"{kind}_weighted" if weighted else kind
+    stored = load_model(ctx.spark, ctx.model_folder(name), kind, {"neighbors": NEIGHBOR_SCHEMA})
+    if (stored is not None and stored.fingerprint == matrix_fingerprint(ctx)
+            and stored.params == {"K": k, "use_weighted": weighted}):
+        return stored.tables["neighbors"]
+    return train_neighbors(ctx, kind, k, weighted)
 
 
 # -- weights ---------------------------------------------------------------
@@ -113,7 +121,7 @@ def neighbors_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_items(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     ctx = matrix_context(spark, data_dir)
-    nb = train_neighbors(ctx, kind)
+    nb = stored_or_trained_neighbors(ctx, kind)
     return rec.new_items(ctx.ratings, nb, ctx.bought, ctx.tables.products)
 
 
@@ -140,7 +148,7 @@ def new_items_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_items_cosine_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine model trained and scored on the BM25 client-weighted matrix."""
     ctx = matrix_context(spark, data_dir)
-    nb = train_neighbors(ctx, "cosine", weighted=True)
+    nb = stored_or_trained_neighbors(ctx, "cosine", weighted=True)
     v = wt.bm25_client_weights(ctx.positive).withColumnRenamed("weight", "rating")
     return rec.new_items(v, nb, ctx.bought, ctx.tables.products)
 
@@ -148,32 +156,32 @@ def new_items_cosine_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 def repurchase_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products per client, bought ones included, through the cosine model."""
     ctx = matrix_context(spark, data_dir)
-    return rec.repurchase(ctx.ratings, train_neighbors(ctx, "cosine"), ctx.tables.products)
+    return rec.repurchase(ctx.ratings, stored_or_trained_neighbors(ctx, "cosine"), ctx.tables.products)
 
 
 def similar_items_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most similar other products per product from the cosine lists."""
     ctx = matrix_context(spark, data_dir)
-    return nbr.similar_from_neighbors(train_neighbors(ctx, "cosine"), ctx.tables.products)
+    return nbr.similar_from_neighbors(stored_or_trained_neighbors(ctx, "cosine"), ctx.tables.products)
 
 
 def similar_items_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most similar other products per product from the TF-IDF lists."""
     ctx = matrix_context(spark, data_dir)
-    return nbr.similar_from_neighbors(train_neighbors(ctx, "tfidf"), ctx.tables.products)
+    return nbr.similar_from_neighbors(stored_or_trained_neighbors(ctx, "tfidf"), ctx.tables.products)
 
 
 def similar_items_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most similar other products per product from the BM25 lists."""
     ctx = matrix_context(spark, data_dir)
-    return nbr.similar_from_neighbors(train_neighbors(ctx, "bm25"), ctx.tables.products)
+    return nbr.similar_from_neighbors(stored_or_trained_neighbors(ctx, "bm25"), ctx.tables.products)
 
 
 def blocked_items_new_items(spark: SparkSession, data_dir: str,
                             blocked: list[int] | None = None) -> DataFrame:
     """Cosine new-item answers with a configured block-list removed before the cut."""
     ctx = matrix_context(spark, data_dir)
-    nb = train_neighbors(ctx, "cosine")
+    nb = stored_or_trained_neighbors(ctx, "cosine")
     block = literal_ids(spark, blocked or [])
     return rec.new_items(ctx.ratings, nb, ctx.bought, ctx.tables.products, blocked=block)
 
@@ -182,7 +190,7 @@ def first_clients_new_items(spark: SparkSession, data_dir: str, n_clients: int =
     """Cosine new-item answers for the n smallest client ids only (a bounded batch);
     the model itself is trained on the whole matrix."""
     ctx = matrix_context(spark, data_dir)
-    nb = train_neighbors(ctx, "cosine")
+    nb = stored_or_trained_neighbors(ctx, "cosine")
     first = ctx.positive.select("client_id").distinct().orderBy("client_id").limit(n_clients)
     ratings = ctx.ratings.join(F.broadcast(first), "client_id", "left_semi")
     return rec.new_items(ratings, nb, ctx.bought, ctx.tables.products)
@@ -193,7 +201,8 @@ def store_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = matrix_context(spark, data_dir)
     table = nbr.neighbors(wt.cosine_product_norms(ctx.positive))
     version = save_model(spark, ctx.model_folder("cosine"), "cosine", {"neighbors": table},
-                         params={"K": nbr.DEFAULT_K})
+                         params={"K": nbr.DEFAULT_K, "use_weighted": False},
+                         fingerprint=matrix_fingerprint(ctx))
     return read_model_folder(spark, version, "cosine", {"neighbors": NEIGHBOR_SCHEMA}).tables["neighbors"]
 
 

@@ -22,10 +22,10 @@ from basketflow.operators.requests import (answer_factor_requests, answer_regres
                                            answer_similar_requests, exclusion_pairs, request_problems,
                                            with_size)
 from basketflow.plans.context import MatrixContext, matrix_context
-from basketflow.plans.factors import (FACTOR_PARAMS, TRAINERS, matrix_fingerprint,
-                                      stored_or_trained_factors, train_factor_model)
+from basketflow.plans.factors import TRAINERS, stored_or_trained_factors, train_factor_model
 from basketflow.operators.interactions import CLEAN_INTERACTIONS_SQL
-from basketflow.plans.neighbours import NEIGHBORS_COSINE_SQL, POSITIVE_SQL, WEIGHTINGS, train_neighbors
+from basketflow.plans.neighbours import (NEIGHBORS_COSINE_SQL, POSITIVE_SQL, WEIGHTINGS,
+                                        stored_or_trained_neighbors, train_neighbors)
 from basketflow.sources.model_store import load_model, save_model
 from basketflow.sources.tables import read_table
 from basketflow.sources.warehouse import scratch_path
@@ -199,7 +199,7 @@ def _exclusion_requests(ctx: MatrixContext, requests: DataFrame) -> DataFrame:
 
 
 def _cosine_candidates(ctx: MatrixContext, req: DataFrame) -> DataFrame:
-    nb = train_neighbors(ctx, "cosine")
+    nb = stored_or_trained_neighbors(ctx, "cosine")
     ratings = ctx.ratings.join(req.select("client_id").distinct(), "client_id", "left_semi")
     return rec.neighbor_scores(ratings, nb, ctx.bought)
 

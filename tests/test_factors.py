@@ -1,5 +1,7 @@
 """Factor models: blocked scoring against brute force, learned-model properties."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -97,9 +99,12 @@ def _hit_rate(spark, data_dir, kind):
     return hits, random_hits
 
 
-@pytest.mark.parametrize("kind", ["als", "bpr", "lmf"])
-def test_factor_models_beat_random_lists(spark, sf001, kind):
-    hits, random_hits = _hit_rate(spark, sf001, kind)
+# ALS is checked at sf0.1: at sf0.01 the catalogue has about as many products as
+# the model has factors (80 vs 50), and a model that size fits every unbought
+# cell as a zero, leaving no ranking signal.
+@pytest.mark.parametrize("kind,scale", [("als", "sf0.1"), ("bpr", "sf0.01"), ("lmf", "sf0.01")])
+def test_factor_models_beat_random_lists(spark, kind, scale):
+    hits, random_hits = _hit_rate(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale), kind)
     assert hits > random_hits
 
 
