@@ -58,6 +58,13 @@ def train_als(pos: DataFrame, spark: SparkSession, **overrides) -> DataFrame:
     regulariser by each row's rating count (Hu et al. 2008 as implemented in
     Spark).  Bias is 0 for this model.
     """
+    return train_als_with_maps(pos, spark, **overrides)[0]
+
+
+def train_als_with_maps(pos: DataFrame, spark: SparkSession,
+                        **overrides) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """ALS factor rows plus the client and product id maps (id -> int code) used
+    to train it."""
     params = {**ALS_PARAMS, **overrides}
     coded, cc, pc = coded_matrix(pos, spark)
     als = ALS(rank=params["rank"], maxIter=params["maxIter"], regParam=params["regParam"],
@@ -71,7 +78,7 @@ def train_als(pos: DataFrame, spark: SparkSession, **overrides) -> DataFrame:
     items = (model.itemFactors.join(pc, model.itemFactors.id == pc.item)
              .select(F.lit("product").alias("entity"), F.col("product_id").alias("id"),
                      F.col("features").alias("factors"), F.lit(0.0).alias("bias")))
-    return users.unionByName(items)
+    return users.unionByName(items), cc, pc
 
 
 # -- blocked scoring -------------------------------------------------------------

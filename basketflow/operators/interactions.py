@@ -92,6 +92,16 @@ def interactions_wide(t: OrderTables) -> DataFrame:
                     "mnx_cost_no_iva", "sales_no_taxes", "sales_with_taxes"))
 
 
+def items(t: OrderTables) -> DataFrame:
+    """The items role: (id, name, minimal_price) of every product."""
+    return t.products.select("id", "name", "minimal_price")
+
+
+def users(t: OrderTables) -> DataFrame:
+    """The users role: (id, name) of every client account."""
+    return t.clients.select("id", "name")
+
+
 def _first_reason(*cases: tuple[Column, str]) -> Column:
     out = F.lit(None).cast("string")
     for cond, reason in reversed(cases):

@@ -37,9 +37,13 @@ def train_factor_model(ctx: MatrixContext, kind: str, weighted: bool = False) ->
     pos = ctx.positive
     if weighted:
         pos = bm25_client_weights(pos).withColumnRenamed("weight", "rating")
-    factors = TRAINERS[kind](pos, ctx.spark)
+    if kind == "als":
+        factors, client_map, product_map = fx.train_als_with_maps(pos, ctx.spark)
+        tables = {"factors": factors, "client_map": client_map, "product_map": product_map}
+    else:
+        tables = {"factors": TRAINERS[kind](pos, ctx.spark)}
     folder = ctx.model_folder(f"{kind}_weighted" if weighted else kind)
-    version = save_model(ctx.spark, folder, kind, {"factors": factors},
+    version = save_model(ctx.spark, folder, kind, tables,
                          params={**FACTOR_PARAMS[kind], "use_weighted": weighted},
                          fingerprint=matrix_fingerprint(ctx))
     return ctx.spark.read.schema(fx.FACTOR_SCHEMA).parquet(f"{version}/factors")
