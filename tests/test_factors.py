@@ -113,3 +113,12 @@ def test_same_seed_same_factors(spark, sf0001):
     a = {(r.entity, r.id): r.factors for r in fx.train_als(ctx.positive, spark).collect()}
     b = {(r.entity, r.id): r.factors for r in fx.train_als(ctx.positive, spark).collect()}
     assert a == b
+
+
+@pytest.mark.parametrize("kind", ["bpr", "lmf"])
+def test_sgd_models_same_seed_same_factors(spark, sf0001, kind):
+    ctx = matrix_context(spark, sf0001)
+    a = {(r.entity, r.id): (r.factors, r.bias) for r in fp.TRAINERS[kind](ctx.positive, spark).collect()}
+    b = {(r.entity, r.id): (r.factors, r.bias) for r in fp.TRAINERS[kind](ctx.positive, spark).collect()}
+    assert a == b
+    assert all(np.isfinite(v[0]).all() for v in a.values())
