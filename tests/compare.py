@@ -63,6 +63,10 @@ def assert_same(spark_df, expected: pd.DataFrame, digits: int = 6, ordered: bool
     assert not diff, diff[:5]
 
 
+def close(a, b) -> bool:
+    return _close(a, b)
+
+
 def _close(a, b) -> bool:
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
