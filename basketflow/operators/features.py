@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from basketflow.functions.joins import broadcast_if_small
 from basketflow.functions.quantiles import approx_quantiles, exact_quantiles
 
 CLIENT_FEATURES = ["total_quantity", "avg_quantity", "std_quantity", "n_purchases",
@@ -152,19 +154,50 @@ def hash_split(rows: DataFrame, bands: list[tuple[str, float]], seed: int = 42,
     return rows.select(key, expr.otherwise(F.lit(label)).alias("split"))
 
 
-def one_hot_category(products: DataFrame) -> DataFrame:
-    """Per product a vector with one entry per distinct category (ascending by
-    code point, as stored), 1.0 at its own category; a null category is all zeros."""
-    cats = products.select("category").where(F.col("category").isNotNull()).distinct()
-    # Categories are a short list; sorting and numbering them is one small task.
-    coded = cats.select("category", (F.row_number().over(Window.orderBy("category")) - 1)
-                        .alias("_idx"))
+def category_codes(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """(value -> index) of the distinct non-null values of ``column`` in ascending
+    order as stored (binary UTF-8 order, which is code-point order), and a one-row
+    table with their number.  Category lists are short; numbering them is one
+    small task over the distinct values."""
+    cats = df.select(F.col(column).alias("_value")).where(F.col("_value").isNotNull()).distinct()
+    coded = cats.select("_value", (F.row_number().over(Window.orderBy("_value")) - 1).alias("_idx"))
     n = cats.agg(F.count(F.lit(1)).cast("int").alias("_n"))
-    out = (products.select(F.col("id").alias("product_id"), "category")
-           .join(F.broadcast(coded), "category", "left").crossJoin(F.broadcast(n)))
+    return coded, n
+
+
+def one_hot(df: DataFrame, column: str, out: str | None = None) -> DataFrame:
+    """Replace ``column`` by a one-hot vector ``<column>_vector`` (or ``out``): one
+    entry per distinct value, ascending; a null value gives all zeros."""
+    coded, n = category_codes(df, column)
     vec = F.transform(F.array_repeat(F.lit(0.0), F.col("_n")),
                       lambda x, i: F.when(i == F.col("_idx"), F.lit(1.0)).otherwise(x))
-    return out.select("product_id", vec.alias("category_vector"))
+    joined = (df.join(broadcast_if_small(coded), df[column] == coded["_value"], "left")
+              .crossJoin(F.broadcast(n)))
+    keep = [c for c in df.columns if c != column]
+    return joined.select(*keep, vec.alias(out or f"{column}_vector"))
+
+
+def one_hot_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One-hot encode the declared columns, or every non-numeric column when none
+    are declared; each original column is replaced by ``<column>_vector``."""
+    if columns is None:
+        columns = [f.name for f in df.schema.fields if not isinstance(f.dataType, T.NumericType)]
+    for column in columns:
+        df = one_hot(df, column)
+    return df
+
+
+def category_labels(df: DataFrame, column: str) -> DataFrame:
+    """The names of a one-hot vector's entries, ``column=value``, by index."""
+    coded, _ = category_codes(df, column)
+    return coded.select("_idx", F.concat(F.lit(f"{column}="), F.col("_value")).alias("label"))
+
+
+def one_hot_category(products: DataFrame) -> DataFrame:
+    """Per product a vector with one entry per distinct category (ascending by
+    code point, as stored), 1.0 at its own category; a null category is all zeros."""
+    rows = products.select(F.col("id").alias("product_id"), "category")
+    return one_hot(rows, "category", "category_vector")
 
 
 SCALERS = ("standard", "minmax", "robust")

@@ -93,3 +93,13 @@ def test_one_hot_has_one_entry_per_category(spark, sf001):
     rows = fp.one_hot_category(spark, sf001).collect()
     assert len({len(r.category_vector) for r in rows}) == 1
     assert all(sum(r.category_vector) <= 1.0 for r in rows)
+
+
+def test_one_hot_columns_declared_and_default(spark):
+    df = spark.createDataFrame([(1, "b", "x"), (2, "a", None), (3, "b", "y")], "id long, c string, d string")
+    out = {r.id: (r.c_vector, r.d_vector) for r in ft.one_hot_columns(df).collect()}
+    assert out == {1: ([0.0, 1.0], [1.0, 0.0]), 2: ([1.0, 0.0], [0.0, 0.0]), 3: ([0.0, 1.0], [0.0, 1.0])}
+    only_c = ft.one_hot_columns(df, ["c"])
+    assert only_c.columns == ["id", "d", "c_vector"]
+    labels = [r.label for r in ft.category_labels(df, "c").orderBy("_idx").collect()]
+    assert labels == ["c=a", "c=b"]
