@@ -19,8 +19,8 @@ from basketflow.operators import features as ft
 from basketflow.operators import recommend as rec
 from basketflow.operators import regression as rg
 from basketflow.operators.requests import (answer_factor_requests, answer_regressor_requests,
-                                           answer_similar_requests, exclusion_pairs, request_problems,
-                                           with_size)
+                                           answer_similar_requests, exclusion_pairs, per_request_top,
+                                           request_problems, with_size)
 from basketflow.plans.context import MatrixContext, matrix_context
 from basketflow.plans.factors import TRAINERS, stored_or_trained_factors, train_factor_model
 from basketflow.operators.interactions import CLEAN_INTERACTIONS_SQL
@@ -208,10 +208,9 @@ def exclude_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """New-item requests with exclusion lists: excluded products removed before the top-n cut."""
     ctx = matrix_context(spark, data_dir)
     req = _exclusion_requests(ctx, read_table(spark, data_dir, "rec_requests"))
-    cands = _cosine_candidates(ctx, req).join(req.select("request_id", "client_id", "n"), "client_id")
-    kept = cands.join(exclusion_pairs(req), ["request_id", "product_id"], "left_anti")
-    ranked = top_n(kept, ["request_id"], [F.round("score", 6).desc(), F.col("product_id").asc()],
-                   F.col("n"))
+    order = [F.round("score", 6).desc(), F.col("product_id").asc()]
+    n_products = ctx.positive.select("product_id").distinct().count()
+    ranked = per_request_top(_cosine_candidates(ctx, req), req, exclusion_pairs(req), order, n_products)
     return ranked.select("request_id", F.col("rank").cast("int"), "product_id",
                          F.round("score", 4).alias("score"))
 
@@ -220,9 +219,11 @@ def exclude_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """New-item requests with exclusion lists: top n first, excluded products dropped after."""
     ctx = matrix_context(spark, data_dir)
     req = _exclusion_requests(ctx, read_table(spark, data_dir, "rec_requests"))
-    limit = req.groupBy("client_id").agg(F.max("n").alias("_max_n"))
-    per_client = top_n(_cosine_candidates(ctx, req).join(limit, "client_id"), ["client_id"],
-                       [F.round("score", 6).desc(), F.col("product_id").asc()], F.col("_max_n"),
+    n_products = ctx.positive.select("product_id").distinct().count()
+    # The longest requested list bounds every client's cut (one number, so a partial limit).
+    longest = int(min(req.agg(F.max("n")).first()[0] or 0, n_products))
+    per_client = top_n(_cosine_candidates(ctx, req), ["client_id"],
+                       [F.round("score", 6).desc(), F.col("product_id").asc()], max(longest, 1),
                        rank_col="_r")
     cut = (per_client.join(req.select("request_id", "client_id", "n"), "client_id")
            .where(F.col("_r") <= F.col("n")))
