@@ -159,6 +159,18 @@ def repurchase_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.repurchase(ctx.ratings, stored_or_trained_neighbors(ctx, "cosine"), ctx.tables.products)
 
 
+def repurchase_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products per client, bought ones included, through the TF-IDF model."""
+    ctx = matrix_context(spark, data_dir)
+    return rec.repurchase(ctx.ratings, stored_or_trained_neighbors(ctx, "tfidf"), ctx.tables.products)
+
+
+def repurchase_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products per client, bought ones included, through the BM25 model."""
+    ctx = matrix_context(spark, data_dir)
+    return rec.repurchase(ctx.ratings, stored_or_trained_neighbors(ctx, "bm25"), ctx.tables.products)
+
+
 def similar_items_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most similar other products per product from the cosine lists."""
     ctx = matrix_context(spark, data_dir)
@@ -230,6 +242,10 @@ NEW_ITEMS_RAW_SQL = rec.NEW_ITEMS_SQL.format(ratings=POSITIVE_SQL, neighbors=NEI
                                              bought=_BOUGHT_SQL)
 REPURCHASE_COSINE_SQL = rec.NEW_ITEMS_SQL.format(ratings=POSITIVE_SQL, neighbors=NEIGHBORS_COSINE_SQL,
                                                  bought=_NOTHING_SQL)
+REPURCHASE_TFIDF_SQL = rec.NEW_ITEMS_SQL.format(ratings=POSITIVE_SQL, neighbors=NEIGHBORS_TFIDF_SQL,
+                                                bought=_NOTHING_SQL)
+REPURCHASE_BM25_SQL = rec.NEW_ITEMS_SQL.format(ratings=POSITIVE_SQL, neighbors=NEIGHBORS_BM25_SQL,
+                                               bought=_NOTHING_SQL)
 _V_SQL = f"SELECT client_id, product_id, weight AS rating FROM ({BM25_CLIENT_WEIGHTS_SQL}) v"
 _V_UNIT_SQL = f"""
 WITH v AS ({BM25_CLIENT_WEIGHTS_SQL}),

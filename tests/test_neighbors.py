@@ -22,6 +22,8 @@ QUERIES = [
     (nb.new_items_raw, nb.NEW_ITEMS_RAW_SQL),
     (nb.new_items_cosine_weighted, nb.NEW_ITEMS_COSINE_WEIGHTED_SQL),
     (nb.repurchase_cosine, nb.REPURCHASE_COSINE_SQL),
+    (nb.repurchase_tfidf, nb.REPURCHASE_TFIDF_SQL),
+    (nb.repurchase_bm25, nb.REPURCHASE_BM25_SQL),
     (nb.similar_items_cosine, nb.SIMILAR_ITEMS_COSINE_SQL),
     (nb.similar_items_tfidf, nb.SIMILAR_ITEMS_TFIDF_SQL),
     (nb.similar_items_bm25, nb.SIMILAR_ITEMS_BM25_SQL),
