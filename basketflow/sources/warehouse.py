@@ -17,16 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """Root folder for tables written by jobs of this session."""
+    """Root folder for tables written by jobs, the same for every application with this setting."""
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    folder = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "so jobs can write their tables there")
-        folder = tempfile.mkdtemp(prefix="basketflow-ckpt-")
-        sc.setCheckpointDir(folder)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="basketflow-ckpt-"))
         folder = sc.getCheckpointDir()
     return folder.rstrip("/") + "/basketflow"
 
@@ -38,8 +37,11 @@ def dataset_key(data_dir: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh folder name below the work root, unique to this call."""
-    return f"{work_root(spark)}/scratch/{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder name below the work root, unique to this call; deleted when the application ends."""
+    path = f"{work_root(spark)}/scratch/{label}-{uuid.uuid4().hex[:12]}"
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return path
 
 
 def materialize(df: DataFrame, spark: SparkSession, label: str,
