@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import bpe, packing, quality_rules, simhash, toxicity
+from basketflow.llm import (
+    bpe,
+    lm_scoring,
+    main_text,
+    packing,
+    quality_rules,
+    resharding,
+    simhash,
+    threshold_search,
+    toxicity,
+    warc,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +75,42 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document's tokens in fixed-length training sequences."""
     return packing.pack(table(spark, data_dir, "documents"), word_tokenizer())
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives with a record index, and report what they hold when read back."""
+    records = warc.read_records(warc.archive_pages(table(spark, data_dir, "pages")), payloads=False)
+    return records.select(F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("refers_to").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best other rows by inner product of the scaled-down embeddings, for every twentieth row."""
+    rows = table(spark, data_dir, "embeddings").select("vec_id", F.transform(
+        "embedding", lambda x: F.floor(64 * x.cast("double")).cast("double")).alias("vector"))
+    found = threshold_search.top_k(rows, F.col("vec_id") % 20 == 0, 20, "vec_id", "vector")
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow the documents from 16 shards, dealt by text hash, to 24 of near equal bytes."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    shards = resharding.reshard(docs, F.pmod(F.xxhash64("text"), F.lit(16)).cast("int"), 16, 24)
+    return resharding.shard_contents(shards).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document under a window network trained on all of them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = docs.select("doc_id", lm_scoring.pseudo_likelihood(F.col("text"), lm_scoring.fit(docs)).alias("s"))
+    return scored.select("doc_id", "s.n_words", "s.log_likelihood", F.try_divide(
+        "s.log_likelihood", "s.n_words").alias("mean_log_likelihood"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = table(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", main_text.main_text(F.col("html"), main_text.fit(pages)).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
