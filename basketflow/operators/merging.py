@@ -18,7 +18,7 @@ edges of one definition, so no group grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.joins import broadcast_if_small
@@ -26,6 +26,23 @@ from basketflow.operators.graphs import edge_entries, merge_rule, node_types
 from basketflow.operators.status import distinct_events
 
 
+def quoted(text: Column) -> Column:
+    """A text as a JSON string."""
+    return F.regexp_replace(F.to_json(F.array(text)), r"^\[|\]$", "")
+
+
+def json_text(text: Column, value: Column) -> Column:
+    """JSON text of a parsed ``value`` whose content is ``text``: only strings need quotes."""
+    return F.coalesce(F.when(F.schema_of_variant(value) == "STRING", quoted(text)).otherwise(text), F.lit("null"))
+
+
+def elements(value: Column) -> Column:
+    """JSON texts of a list's elements; anything else is one element."""
+    whole = F.when(F.try_parse_json(value).isNull(), quoted(value)).otherwise(value)
+    return F.when(value.rlike(r"^\s*\["), F.zip_with(
+        F.from_json(value, "array<string>"), F.from_json(value, "array<variant>"), json_text)).otherwise(F.array(whole))
+
+
 def delivered_values(defs: DataFrame, events: DataFrame) -> DataFrame:
     """(execution_id, workflow_id, to_node, to_input, position, value) per edge
     whose source node completed with a result in the execution."""
@@ -37,6 +54,8 @@ def delivered_values(defs: DataFrame, events: DataFrame) -> DataFrame:
     edges = edge_entries(defs).withColumnRenamed("from_node", "node_id")
     joined = done.join(edges, ["workflow_id", "node_id"])
     field = F.from_json("result", "map<string,string>")[F.col("from_output")]
+    typed = F.from_json("result", "map<string,variant>")[F.col("from_output")]
+    field = F.when(field.isNotNull(), json_text(field, typed))
     return joined.select("execution_id", "workflow_id", "to_node", "to_input", "position",
                          F.coalesce(field, F.col("result")).alias("value")).where(F.col("value").isNotNull())
 
@@ -55,25 +74,30 @@ def merge_inputs(defs: DataFrame, catalog: DataFrame, events: DataFrame) -> Data
     ordered = F.array_sort(F.collect_list(F.struct("position", "value")))
     grouped = vals.groupBy(*key).agg(ordered.alias("vals"), F.count(F.lit(1)).alias("n_values"))
     values = F.transform("vals", lambda x: x["value"])
-    pieces = F.flatten(F.transform("vals", lambda x: F.coalesce(
-        F.from_json(x["value"], "array<string>"), F.array(x["value"]))))
+    pieces = F.flatten(F.transform("vals", lambda x: elements(x["value"])))
+
+    def json_list(parts: Column) -> Column:
+        return F.concat(F.lit("["), F.array_join(parts, ","), F.lit("]"))
+
     rule = F.col("rule")
     merged = (F.when(F.col("n_values") == 1, F.element_at(values, 1))
               .when(rule == "first", F.element_at(values, 1))
-              .when(rule.isin("append", "extend"), F.to_json(pieces))
-              .when(rule == "union", F.to_json(F.array_distinct(pieces)))
+              .when(rule.isin("append", "extend"), json_list(pieces))
+              .when(rule == "union", json_list(F.array_distinct(pieces)))
               .when(rule == "update", F.lit("{}"))
               .otherwise(F.element_at(values, -1)))
     simple = grouped.select(*key, "n_values", merged.alias("value"))
     # update: explode object entries, later edge wins per key, rebuild the object.
     upd = (grouped.where((F.col("rule") == "update") & (F.col("n_values") > 1))
            .select(*key, "n_values", F.posexplode("vals").alias("_p", "v"))
-           .select(*key, "n_values", "_p", F.explode(F.from_json("v.value", "map<string,string>"))
-                   .alias("k", "val"))
+           .select(*key, "n_values", "_p", F.explode(F.from_json("v.value", "map<string,string>")).alias("k", "val"),
+                   F.from_json("v.value", "map<string,variant>").alias("typed"))
+           .withColumn("val", json_text(F.col("val"), F.col("typed")[F.col("k")]))
            .groupBy(*key, "n_values", "k").agg(F.max_by("val", "_p").alias("val"))
            .groupBy(*key, "n_values")
-           .agg(F.to_json(F.map_from_entries(F.array_sort(F.collect_list(F.struct("k", "val")))))
-                .alias("value")))
+           .agg(F.concat(F.lit("{"), F.array_join(F.transform(
+               F.array_sort(F.collect_list(F.struct("k", "val"))),
+               lambda e: F.concat(quoted(e["k"]), F.lit(":"), e["val"])), ","), F.lit("}")).alias("value")))
     out = (simple.join(upd.select(*key, F.col("value").alias("_u")), key, "left")
            .select(*key, "n_values", F.coalesce("_u", "value").alias("value")))
     return out.select("execution_id", "workflow_id", F.col("to_node").alias("node_id"),

@@ -54,12 +54,13 @@ def unit_rows(weights: DataFrame) -> DataFrame:
 
 def tfidf_product_weights(pos: DataFrame) -> DataFrame:
     """TF-IDF with products as rows: sqrt(r) * (ln N - ln(1 + df)), N products,
-    df = products the client has; then each product row scaled to unit length."""
+    df = products the client has; then each product row scaled to unit length.
+    A negative r, as BM25 gives a product that nearly all clients have, weighs 0."""
     dfreq = pos.groupBy("client_id").agg(F.count(F.lit(1)).alias("_df"))
     n = pos.agg(F.count_distinct("product_id").alias("_n"))
     raw = (pos.join(dfreq, "client_id").crossJoin(F.broadcast(n))
            .select("client_id", "product_id",
-                   (F.sqrt("rating") * (F.log(F.col("_n").cast("double"))
+                   (F.sqrt(F.greatest("rating", F.lit(0.0))) * (F.log(F.col("_n").cast("double"))
                                         - F.log1p(F.col("_df").cast("double")))).alias("weight")))
     return unit_rows(raw)
 

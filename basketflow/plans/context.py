@@ -57,7 +57,12 @@ def literal_ids(spark: SparkSession, ids: list[int], name: str = "product_id") -
 
 
 def matrix_fingerprint(ctx: MatrixContext) -> str:
-    """Size and total of the positive matrix: a stored model is reused only for
-    the matrix it was trained on."""
-    row = ctx.positive.agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")).first()
-    return f"{row.n}:{round(float(row.s or 0.0), 6)}"
+    """A stored model is reused only for the matrix it was trained on."""
+    return rows_fingerprint(ctx.positive.select("client_id", "product_id", F.round("rating", 6)))
+
+
+def rows_fingerprint(df: DataFrame) -> str:
+    """Number of rows and the sum of their hashes, whatever their order."""
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
+    n, total = df.agg(F.count(F.lit(1)), F.sum(row_hash)).first()
+    return f"{n}:{total or 0}"

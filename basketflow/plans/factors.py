@@ -49,12 +49,14 @@ def train_factor_model(ctx: MatrixContext, kind: str, weighted: bool = False) ->
     return ctx.spark.read.schema(fx.FACTOR_SCHEMA).parquet(f"{version}/factors")
 
 
-def stored_or_trained_factors(ctx: MatrixContext, kind: str) -> DataFrame:
-    """The stored ``kind`` model of this matrix, else a newly trained and stored one."""
-    stored = load_model(ctx.spark, ctx.model_folder(kind), kind, {"factors": fx.FACTOR_SCHEMA})
-    if stored is not None and stored.fingerprint == matrix_fingerprint(ctx):
+def stored_or_trained_factors(ctx: MatrixContext, kind: str, weighted: bool = False) -> DataFrame:
+    """The stored ``kind`` model of this matrix and these settings, else a newly trained and stored one."""
+    folder = ctx.model_folder(f"{kind}_weighted" if weighted else kind)
+    stored = load_model(ctx.spark, folder, kind, {"factors": fx.FACTOR_SCHEMA})
+    if (stored is not None and stored.fingerprint == matrix_fingerprint(ctx)
+            and stored.params == {**FACTOR_PARAMS[kind], "use_weighted": weighted}):
         return stored.tables["factors"]
-    return train_factor_model(ctx, kind)
+    return train_factor_model(ctx, kind, weighted)
 
 
 def _factor_rows(factors: DataFrame) -> DataFrame:

@@ -18,10 +18,13 @@ from basketflow.operators import factors as fx
 from basketflow.operators import features as ft
 from basketflow.operators import recommend as rec
 from basketflow.operators import regression as rg
-from basketflow.operators.requests import (answer_factor_requests, answer_regressor_requests,
+from basketflow.operators.neighbors import similar_from_neighbors
+from basketflow.operators.requests import (answer_factor_requests, answer_neighbor_requests,
+                                           answer_regressor_requests, answer_similar_from_lists,
                                            answer_similar_requests, exclusion_pairs, per_request_top,
                                            request_problems, with_size)
-from basketflow.plans.context import MatrixContext, matrix_context
+from basketflow.operators.weights import bm25_client_weights
+from basketflow.plans.context import MatrixContext, matrix_context, rows_fingerprint
 from basketflow.plans.factors import TRAINERS, stored_or_trained_factors, train_factor_model
 from basketflow.operators.interactions import CLEAN_INTERACTIONS_SQL
 from basketflow.plans.neighbours import (NEIGHBORS_COSINE_SQL, POSITIVE_SQL, WEIGHTINGS,
@@ -36,9 +39,7 @@ RECOMMENDERS = sorted([*TRAINERS, *[k for k in WEIGHTINGS if k != "raw"]])
 
 
 def interactions_fingerprint(ctx: MatrixContext) -> str:
-    row = ctx.interactions.agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"),
-                               F.sum("unit_price").alias("p")).first()
-    return f"{row.n}:{round(float(row.q or 0), 6)}:{round(float(row.p or 0), 6)}"
+    return rows_fingerprint(ctx.interactions)
 
 
 # -- regressor ---------------------------------------------------------------
@@ -110,9 +111,24 @@ def train_recommender(ctx: MatrixContext, model_type: str, use_weighted: bool) -
         train_neighbors(ctx, model_type, weighted=use_weighted)
     else:
         raise ValueError(f"unknown model_type '{model_type}'; known: {RECOMMENDERS}")
+    save_model(ctx.spark, ctx.model_folder("default_recommender"), "default", {},
+               params={"model_type": model_type, "use_weighted": use_weighted})
     return ctx.model_folder(f"{model_type}_weighted" if use_weighted else model_type)
 
 
+def default_recommender(ctx: MatrixContext) -> tuple[str, DataFrame, DataFrame]:
+    """The recommender that was trained last, ALS if none was: its type, its factors
+    or neighbour lists, and the ratings that its neighbour lists are weighted with.
+    It is trained again only if the purchases have changed."""
+    choice = load_model(ctx.spark, ctx.model_folder("default_recommender"), "default")
+    params = choice.params if choice else {"model_type": DEFAULT_RECOMMENDER, "use_weighted": False}
+    kind, weighted = params["model_type"], params["use_weighted"]
+    if kind in TRAINERS:
+        return kind, stored_or_trained_factors(ctx, kind, weighted), ctx.ratings
+    ratings = bm25_client_weights(ctx.positive).withColumnRenamed("weight", "rating") if weighted else ctx.ratings
+    return kind, stored_or_trained_neighbors(ctx, kind, weighted=weighted), ratings
+
+
 def train_models(spark: SparkSession, data_dir: str, model_type: str = DEFAULT_RECOMMENDER,
                  use_weighted: bool = False) -> DataFrame:
     """Train and store the recommender and the repurchase regressor in one run;
@@ -132,12 +148,13 @@ def train_models(spark: SparkSession, data_dir: str, model_type: str = DEFAULT_R
 
 
 def new_items_for_all_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unbought products for every client from the stored default model (ALS),
+    """Ten unbought products for every client from the stored default model,
     trained first when none is stored.  Writes the recommendation table and the
     list of matrix clients that received no recommendation."""
     ctx = matrix_context(spark, data_dir)
-    factors = stored_or_trained_factors(ctx, DEFAULT_RECOMMENDER)
-    out = fx.factor_recommendations(factors, ctx.bought, ctx.tables.products)
+    kind, model, ratings = default_recommender(ctx)
+    out = (fx.factor_recommendations(model, ctx.bought, ctx.tables.products) if kind in TRAINERS
+           else rec.new_items(ratings, model, ctx.bought, ctx.tables.products))
     base = scratch_path(spark, "new-items")
     out.write.mode("overwrite").parquet(f"{base}/recommendations")
     written = spark.read.schema(out.schema).parquet(f"{base}/recommendations")
@@ -149,9 +166,10 @@ def new_items_for_all_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_products_for_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most similar other products for every matrix product under the stored
-    default model (cosine of ALS product factors), written as a table."""
+    default model, written as a table."""
     ctx = matrix_context(spark, data_dir)
-    out = fx.similar_by_factors(stored_or_trained_factors(ctx, DEFAULT_RECOMMENDER), ctx.tables.products)
+    kind, model, _ = default_recommender(ctx)
+    out = (fx.similar_by_factors if kind in TRAINERS else similar_from_neighbors)(model, ctx.tables.products)
     path = scratch_path(spark, "similar-products")
     out.write.mode("overwrite").parquet(path)
     return spark.read.schema(out.schema).parquet(path)
@@ -167,9 +185,9 @@ def unknown_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the whole request queue with the stored models: new items (ALS),
-    repurchase (regressor) and similar products (ALS factor cosine); exclusion
-    lists apply before the cut.  Rejected requests are written with reasons."""
+    """Answer the whole request queue with the stored models: new items and similar
+    products (recommender) and repurchase (regressor); exclusion lists apply before
+    the cut.  Rejected requests are written with reasons."""
     ctx = matrix_context(spark, data_dir)
     requests = read_table(spark, data_dir, "rec_requests")
     problems = request_problems(requests, ctx.positive, ctx.interactions)
@@ -177,13 +195,20 @@ def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     problems.write.mode("overwrite").parquet(f"{base}/rejected")
     rejected = spark.read.schema(problems.schema).parquet(f"{base}/rejected")
     good = with_size(requests.join(rejected.select("request_id").distinct(), "request_id", "left_anti"))
-    factors = stored_or_trained_factors(ctx, DEFAULT_RECOMMENDER)
+    kind, recommender, ratings = default_recommender(ctx)
     model, cf, pf = stored_or_trained_regressor(ctx, DEFAULT_REGRESSOR)
     excluded = exclusion_pairs(good)
+    new, similar = good.where(F.col("kind") == "new_item"), good.where(F.col("kind") == "similar")
+    if kind in TRAINERS:
+        new_answers = answer_factor_requests(new, recommender, ctx.bought, excluded)
+        similar_answers = answer_similar_requests(similar, recommender, excluded)
+    else:
+        new_answers = answer_neighbor_requests(new, ratings, recommender, ctx.bought, excluded)
+        similar_answers = answer_similar_from_lists(similar, recommender, excluded)
     parts = [
-        answer_factor_requests(good.where(F.col("kind") == "new_item"), factors, ctx.bought, excluded),
+        new_answers,
         answer_regressor_requests(good.where(F.col("kind") == "repurchase"), model, cf, pf, excluded),
-        answer_similar_requests(good.where(F.col("kind") == "similar"), factors, excluded),
+        similar_answers,
     ]
     answers = parts[0].unionByName(parts[1]).unionByName(parts[2])
     out = rec.with_names(answers, ctx.tables.products).select(

@@ -17,6 +17,7 @@ neither is an error.  Credentials come from the caller, never from code.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
@@ -115,10 +116,14 @@ def sql_literal(value) -> str:
 
 
 def bind(query: str, params: dict | None) -> str:
-    """Replace ``:name`` parameters by literals, longest names first."""
-    for name in sorted(params or {}, key=len, reverse=True):
-        query = query.replace(f":{name}", sql_literal(params[name]))
-    return query
+    """Replace ``:name`` parameters by literals, in one pass.
+
+    Quoted strings and names, ``::type`` casts and values already put in stay as they are.
+    """
+    def value(m: re.Match) -> str:
+        return sql_literal(params[m["name"]]) if m["name"] in (params or {}) else m[0]
+
+    return re.sub(r"""'(?:[^']|'')*'|"[^"]*"|::|:(?P<name>[A-Za-z_]\w*)""", value, query)
 
 
 def jdbc_query(spark: SparkSession, uri: str, query: str, params: dict | None = None,

@@ -2,20 +2,22 @@
 
 A model is a folder of tables (factors, neighbour lists, id maps, feature
 statistics) plus a ``metadata`` table naming the model type, its parameters and
-the column roles.  Each save goes to a fresh version folder; the one-row
-``current`` table is rewritten only after every table of the new version and
-its metadata are complete, so readers never see a half-written model.
+the column roles.  Each save goes to a fresh version folder; only after every
+table of it and its metadata are complete does the ``current`` table get a row
+that names it.  The latest row counts, so there is a complete model at any time.
 Loading checks the stored model type against the one asked for.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 METADATA_SCHEMA = T.StructType([
@@ -25,7 +27,7 @@ METADATA_SCHEMA = T.StructType([
     T.StructField("tables", T.ArrayType(T.StringType())),
     T.StructField("fingerprint", T.StringType()),
 ])
-CURRENT_SCHEMA = T.StructType([T.StructField("version", T.StringType())])
+CURRENT_SCHEMA = T.StructType([T.StructField("version", T.StringType()), T.StructField("saved_ns", T.LongType())])
 DEFAULT_ROLES = {"user": "client_id", "item": "product_id", "rating": "quantity"}
 
 
@@ -59,8 +61,8 @@ def save_model(spark: SparkSession, folder: str, model_type: str, tables: dict[s
           json.dumps(roles or DEFAULT_ROLES, sort_keys=True), sorted(tables), fingerprint)],
         METADATA_SCHEMA)
     meta.coalesce(1).write.mode("overwrite").parquet(f"{version}/metadata")
-    spark.createDataFrame([(version,)], CURRENT_SCHEMA).coalesce(1).write.mode(
-        "overwrite").parquet(f"{folder.rstrip('/')}/current")
+    spark.createDataFrame([(version, time.time_ns())], CURRENT_SCHEMA).coalesce(1).write.mode(
+        "append").parquet(f"{folder.rstrip('/')}/current")
     return version
 
 
@@ -86,7 +88,8 @@ def load_model(spark: SparkSession, folder: str, expected_type: str,
                schemas: dict[str, T.StructType] | None = None) -> StoredModel | None:
     """The current model stored below ``folder``, or None when there is none."""
     try:
-        cur = spark.read.schema(CURRENT_SCHEMA).parquet(f"{folder.rstrip('/')}/current").first()
+        cur = spark.read.schema(CURRENT_SCHEMA).parquet(f"{folder.rstrip('/')}/current").orderBy(
+            F.desc("saved_ns")).first()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None

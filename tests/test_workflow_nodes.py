@@ -31,8 +31,8 @@ def test_merge_rules(spark, sf001):
         (2, "x", 1, "b", "completed", t + dt.timedelta(seconds=1), t, None, '{"out": {"k": 2}}'),
     ], SCHEMAS["execution_events"])
     got = {r.input: (r.rule, r.n_values, r.value) for r in merge_inputs(defs, catalog, events).collect()}
-    assert got["d"][0] == "update" and json.loads(got["d"][2]) == {"k": "2", "j": "1"}
-    assert got["l"][0] == "append" and len(json.loads(got["l"][2])) == 2
+    assert got["d"][0] == "update" and json.loads(got["d"][2]) == {"k": 2, "j": 1}
+    assert got["l"][0] == "append" and json.loads(got["l"][2]) == [{"k": 1, "j": 1}, {"k": 2}]
     assert got["s"][0] == "union"
     assert got["f"] == ("first", 1, '{"k":1,"j":1}')
     assert merge_inputs(read_table(spark, sf001, "workflow_definitions"),
