@@ -54,6 +54,19 @@ def execution_status_rollup(events: DataFrame) -> DataFrame:
                     "n_nodes_completed"))
 
 
+def execution_durations(events: DataFrame) -> DataFrame:
+    """Per workflow: executions, share failed or stopped, median and 90th-percentile
+    run time in seconds (interpolated between the two nearest runs)."""
+    runs = execution_status_rollup(events)
+    seconds = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1e6
+    bad = F.coalesce(F.col("status").isin("failed", "stopped"), F.lit(False)).cast("double")
+    return (runs.select("workflow_id", bad.alias("bad"), seconds.alias("s")).groupBy("workflow_id")
+            .agg(F.count(F.lit(1)).alias("n_executions"), F.avg("bad").alias("failed_or_stopped_share"),
+                 F.percentile("s", [0.5, 0.9]).alias("q"))
+            .select("workflow_id", "n_executions", "failed_or_stopped_share",
+                    F.get("q", F.lit(0)).alias("median_seconds"), F.get("q", F.lit(1)).alias("p90_seconds")))
+
+
 def node_status_latest(events: DataFrame) -> DataFrame:
     """Latest status of every node of every execution, its time, and when it first ran."""
     ev = distinct_events(events).where(F.col("node_id").isNotNull())
@@ -98,6 +111,15 @@ FROM a LEFT JOIN r ON r.execution_id = a.execution_id AND r.k = 1
 LEFT JOIN f ON f.execution_id = a.execution_id AND f.k = 1
 """
 
+EXECUTION_DURATIONS_SQL = f"""
+WITH runs AS ({EXECUTION_STATUS_ROLLUP_SQL}),
+     t AS (SELECT workflow_id, coalesce(status IN ('failed', 'stopped'), false)::int AS bad,
+                  (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS s FROM runs)
+SELECT workflow_id, count(*) AS n_executions, avg(bad) AS failed_or_stopped_share,
+       quantile_cont(s, 0.5) AS median_seconds, quantile_cont(s, 0.9) AS p90_seconds
+FROM t GROUP BY workflow_id
+"""
+
 NODE_STATUS_LATEST_SQL = """
 WITH e AS (SELECT DISTINCT * FROM execution_events WHERE node_id IS NOT NULL),
      r AS (SELECT execution_id, node_id, status, ts,

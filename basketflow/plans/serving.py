@@ -101,6 +101,17 @@ def repurchase_for_all_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(out.schema).parquet(path)
 
 
+def predict_quantities(spark: SparkSession, data_dir: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Predicted quantity of client-product pairs, by default of all that occur in
+    orders, from the stored regressor (trained if absent)."""
+    ctx = matrix_context(spark, data_dir)
+    if pairs is None:
+        orders = ctx.tables.orders.select(F.col("id").alias("delivery_order_id"), "client_id")
+        pairs = ctx.tables.lines.select("delivery_order_id", "product_id").join(orders, "delivery_order_id").where(
+            F.col("client_id").isNotNull() & F.col("product_id").isNotNull())
+    return rg.predict_pairs(*stored_or_trained_regressor(ctx, DEFAULT_REGRESSOR), pairs)
+
+
 # -- recommender -------------------------------------------------------------
 
 def train_recommender(ctx: MatrixContext, model_type: str, use_weighted: bool) -> str:

@@ -124,6 +124,11 @@ def execution_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.execution_status_rollup(read_table(spark, data_dir, "execution_events"))
 
 
+def execution_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number, failures and run times of each workflow's executions."""
+    return st.execution_durations(read_table(spark, data_dir, "execution_events"))
+
+
 def node_status_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest status of every node of every execution."""
     return st.node_status_latest(read_table(spark, data_dir, "execution_events"))
@@ -273,6 +278,7 @@ SELECT DISTINCT * FROM (
 )
 """
 EXECUTION_STATUS_ROLLUP_SQL = st.EXECUTION_STATUS_ROLLUP_SQL
+EXECUTION_DURATIONS_SQL = st.EXECUTION_DURATIONS_SQL
 NODE_STATUS_LATEST_SQL = st.NODE_STATUS_LATEST_SQL
 STOPPED_NODES_SQL = st.STOPPED_NODES_SQL.format(rollup=st.EXECUTION_STATUS_ROLLUP_SQL)
 PROCESSOR_NODES_SQL = f"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from basketflow.operators import regression as rg
 from basketflow.plans import serving
 from basketflow.plans.context import matrix_context
 from basketflow.plans.neighbours import new_items_cosine, similar_items_cosine
@@ -40,3 +41,14 @@ def test_fingerprint_sees_exchanged_products(spark):
 def test_bind_leaves_strings_casts_and_values_alone():
     assert bind("SELECT ':a', x::date FROM t WHERE y = :a AND z = :b", {"a": "it's :b", "b": 2}) == \
         "SELECT ':a', x::date FROM t WHERE y = 'it''s :b' AND z = 2"
+
+
+def test_predicted_quantities_agree_with_the_ranking(spark, sf0001, monkeypatch):
+    monkeypatch.setitem(rg.GBR_PARAMS, "maxIter", 3)
+    known = {(r.client_id, r.product_id): r.score for r in serving.repurchase_gbr(spark, sf0001).collect()}
+    pairs = spark.createDataFrame([*known, next(iter(known)), (-1, 1), (next(iter(known))[0], -1)],
+                                  "client_id long, product_id long")
+    got = {(r.client_id, r.product_id): r.predicted_quantity
+           for r in serving.predict_quantities(spark, sf0001, pairs).collect()}
+    assert got == {**known, (-1, 1): 0.0, (next(iter(known))[0], -1): 0.0}
+    assert serving.predict_quantities(spark, sf0001).where("predicted_quantity < 0").count() == 0

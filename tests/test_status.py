@@ -76,3 +76,8 @@ def test_stream_equals_batch_with_copies_late_event_and_restart(spark, tmp_path)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert [r.event_id for r in late_events(spark, out).collect()] == [7]
     assert os.path.isdir(out)
+
+
+def test_execution_durations_equal_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(wf.execution_durations(spark, folder), duck(wf.EXECUTION_DURATIONS_SQL, folder))
