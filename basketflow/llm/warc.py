@@ -178,7 +178,8 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
     schema = pa.schema([(c.split()[0], {"long": pa.int64(), "binary": pa.binary()}.get(c.split()[1], pa.string()))
                         for c in RECORD.split(", ")])
     near = (F.col("offset") / (64 << 20)).cast("long")  # neighbours in a file are read by one task
-    return index.repartition("archive", near).sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD)
+    tasks = max(1, index.select("archive", near).distinct().count())  # the index is small, the reading isn't
+    return index.repartition(tasks, "archive", near).sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
