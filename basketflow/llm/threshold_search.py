@@ -29,7 +29,7 @@ from basketflow.sources.warehouse import materialize
 
 BLOCK_ROWS = 8_192
 BLOCK_QUERIES = 512
-FIRST_DEPTH = 64  # rows of each list that are read before the first look at the bound
+FIRST_DEPTH = 512  # rows of each list that are read before the first look at the bound
 PACKED = "size int, ids binary, vectors binary"
 
 
@@ -68,8 +68,9 @@ class SortedLists:
             if n > k and np.partition(scores, n - k)[n - k] > bound:
                 break
             start, depth = depth, 2 * depth
-        order = np.argsort(-scores, kind="stable")[:k]  # rows are in order of their ids
-        order = order[np.isfinite(scores[order])]
+        least = max(np.partition(scores, n - k)[n - k], np.finfo(float).min) if n > k else np.finfo(float).min
+        order = np.flatnonzero(scores >= least)  # rows are in order of their ids
+        order = order[np.argsort(-scores[order], kind="stable")[:k]]
         return self.ids[order], scores[order]
 
 
