@@ -7,9 +7,11 @@ Spark ALS needs int ids, so dense codes map real ids in and out.
 Scoring answers "the best products for every client" over all client-product
 pairs without materialising them: clients and products are hashed into blocks
 of bounded size, every (client block, product block) pair is one unit of
-work keyed explicitly by the pair (the grid layout of a blocked matrix
-product), and inside a unit one numpy matrix product scores all pairs, masks
-the already-bought ones and keeps the top k per client.  Only k rows per
+work, and inside a unit one numpy matrix product scores all pairs, masks
+the already-bought ones and keeps the top k per client.  Product blocks are
+broadcast if their measured bytes are few.  Otherwise each is copied for every
+group of client blocks, so a small number of product blocks still gives many
+join keys.  Only k rows per
 client and product block leave a unit, and the final top-n per client is a
 window with a partial limit before its shuffle.
 """
@@ -28,11 +30,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketflow.functions.joins import BROADCAST_BYTES, measured_bytes
 from basketflow.functions.ranking import dense_codes, top_n
 
 ALS_PARAMS = {"rank": 50, "regParam": 0.01, "maxIter": 20, "alpha": 1.0, "seed": 42}
 CLIENT_BLOCK = 1024
 PRODUCT_BLOCK = 4096
+GROUPED_BLOCKS = 16     # client blocks that meet one copy of a product block
+MAX_TASKS = 4096        # of one scoring job
 
 FACTOR_SCHEMA = T.StructType([
     T.StructField("entity", T.StringType()),
@@ -94,20 +99,19 @@ def _stack(vectors) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in vectors]) if len(vectors) else np.zeros((0, 0))
 
 
-def _top_rows(scores: np.ndarray, pids: np.ndarray, ks: np.ndarray):
-    """Per row the top k column indices by score desc, then product id asc."""
-    for i in range(scores.shape[0]):
-        s = scores[i]
-        k = int(min(ks[i], len(pids)))
-        if k <= 0:
-            continue
-        valid = np.flatnonzero(np.isfinite(s))
-        if len(valid) > k:
-            kth = np.partition(s[valid], len(valid) - k)[len(valid) - k]
-            valid = valid[s[valid] >= kth]
-        if len(valid) == 0:
-            continue
-        yield i, valid[np.lexsort((pids[valid], -s[valid]))[:k]]
+def _top_cells(scores: np.ndarray, pids: np.ndarray, ks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(rows, columns) of each row's k best finite scores, ties to the lower product id."""
+    n = scores.shape[1]
+    most = int(min(ks.max(initial=0), n))
+    if most <= 0:
+        return np.empty(0, int), np.empty(0, int)
+    least = np.partition(scores, n - most, axis=1)[:, n - most]
+    rows, cols = np.nonzero((scores >= least[:, None]) & np.isfinite(scores))
+    order = np.lexsort((pids[cols], -scores[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    kept = place < ks[rows]
+    return rows[kept], cols[kept]
 
 
 def _score_units(units: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,10 +133,10 @@ def _score_units(units: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows, cols = c_order[ci], p_order[pi]
                 hit = (cids[rows] == xc) & (pids[cols] == xp)
                 scores[rows[hit], cols[hit]] = -np.inf
-            for i, chosen in _top_rows(scores, pids, np.asarray(row.c_k, dtype=np.int64)):
-                out_c.append(np.full(len(chosen), cids[i], dtype=np.int64))
-                out_p.append(pids[chosen])
-                out_s.append(scores[i, chosen])
+            at, chosen = _top_cells(scores, pids, np.asarray(row.c_k, dtype=np.int64))
+            out_c.append(cids[at])
+            out_p.append(pids[chosen])
+            out_s.append(scores[at, chosen])
         if out_c:
             yield pd.DataFrame({"client_id": np.concatenate(out_c), "product_id": np.concatenate(out_p),
                                 "score": np.concatenate(out_s)})
@@ -173,14 +177,20 @@ def blocked_top_k(clients: DataFrame, products: DataFrame, excluded: DataFrame |
     pr = products.select("product_id", "factors", "bias",
                          F.pmod(F.xxhash64("product_id"), F.lit(n_pb)).cast("int").alias("pb"))
     # One list of structs per block, split into aligned arrays that reach pandas as numpy arrays.
+    groups = max(1, math.ceil(n_cb / GROUPED_BLOCKS))
     cblocks = (_split(cl.groupBy("cb").agg(F.collect_list(F.struct(
         F.col("client_id").alias("id"), F.col("factors").alias("vec"), "bias", "k")).alias("_b")),
         "c", ["id", "vec", "bias", "k"])
-               .withColumn("pb", F.explode(F.sequence(F.lit(0), F.lit(n_pb - 1)))))
+               .withColumn("pb", F.explode(F.sequence(F.lit(0), F.lit(n_pb - 1))))
+               .withColumn("group", F.col("cb") % groups))
     pblocks = _split(pr.groupBy("pb").agg(F.collect_list(F.struct(
         F.col("product_id").alias("id"), F.col("factors").alias("vec"), "bias")).alias("_b")),
         "p", ["id", "vec", "bias"])
-    units = cblocks.join(pblocks, "pb")
+    if measured_bytes(pr) <= BROADCAST_BYTES:
+        units = cblocks.join(F.broadcast(pblocks), "pb")
+    else:
+        copies = pblocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        units = cblocks.join(copies, ["pb", "group"])
     if excluded is not None:
         ex = (excluded.select("client_id", "product_id")
               .withColumn("cb", F.pmod(F.xxhash64("client_id"), F.lit(n_cb)).cast("int"))
@@ -194,7 +204,7 @@ def blocked_top_k(clients: DataFrame, products: DataFrame, excluded: DataFrame |
         units = (units.withColumn("x_c", F.lit(None).cast("array<bigint>"))
                  .withColumn("x_p", F.lit(None).cast("array<bigint>")))
     # Spread the units so each task scores a few block pairs.
-    units = units.repartition(max(1, n_cb * n_pb), "cb", "pb")
+    units = units.repartition(min(n_cb * n_pb, MAX_TASKS), "cb", "pb")
     scored = (units.select("c_id", "c_vec", "c_bias", "c_k", "p_id", "p_vec", "p_bias", "x_c", "x_p")
               .mapInPandas(_score_units, _SCORE_SCHEMA))
     if isinstance(k, str):

@@ -1,7 +1,7 @@
 """The client-by-product purchase matrix and the summaries built on it.
 
-The matrix is kept long - one row per (client, product) pair - and never
-widened: at scale the wide form has clients x products cells, almost all zero.
+The matrix is kept long, one row per (client, product) pair: the wide form has
+clients x products cells, almost all zero, and is only made where asked for.
 Summing duplicate pairs is a grouped sum with map-side partial aggregation, so
 a very active client or a best-selling product is combined inside each map
 task before anything is shuffled.
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.ranking import dense_codes
 from basketflow.sources.tables import OrderTables
+from basketflow.sources.warehouse import materialize
 
+PIVOT_WIDTH = 1024  # products in one row of the wide table
 INTERACTION_COLUMNS = ["client_id", "product_id", "quantity", "unit_price", "minimal_price"]
 
 
@@ -30,27 +32,21 @@ def positive_matrix(matrix: DataFrame) -> DataFrame:
     return matrix.where(F.col("rating") > 0)
 
 
-def matrix_stats(t: OrderTables, raw: dict[str, DataFrame], interactions: DataFrame,
-                 matrix: DataFrame) -> DataFrame:
-    """One row: raw table sizes (copies included) and the shape of the matrix."""
-    pos = positive_matrix(matrix)
-    parts = [
-        raw["delivery_order_items"].agg(F.count(F.lit(1)).alias("n_line_rows")),
-        raw["delivery_orders"].agg(F.count(F.lit(1)).alias("n_order_rows")),
-        raw["client_accounts"].agg(F.count(F.lit(1)).alias("n_client_rows")),
-        raw["products"].agg(F.count(F.lit(1)).alias("n_product_rows")),
-        interactions.agg(F.count(F.lit(1)).alias("n_interactions")),
-        pos.agg(F.count_distinct("client_id").alias("n_clients"),
-                F.count_distinct("product_id").alias("n_products"),
-                F.count(F.lit(1)).alias("n_pairs")),
-        matrix.agg(F.count(F.lit(1)).alias("n_all_pairs")),
-    ]
-    row = parts[0]
-    for p in parts[1:]:
-        row = row.crossJoin(p)  # single-row aggregates: 1 x 1 rows
+def matrix_stats(raw: dict[str, DataFrame], matrix: DataFrame) -> DataFrame:
+    """One row: raw table sizes (copies included) and the shape of the matrix, which is read once."""
+    bought = F.col("rating") > 0
+    row = matrix.agg(
+        F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_interactions"),
+        F.count_distinct(F.when(bought, F.col("client_id"))).alias("n_clients"),
+        F.count_distinct(F.when(bought, F.col("product_id"))).alias("n_products"),
+        F.count_if(bought).alias("n_pairs"), F.count(F.lit(1)).alias("n_all_pairs"))
+    sizes = {"n_line_rows": "delivery_order_items", "n_order_rows": "delivery_orders",
+             "n_client_rows": "client_accounts", "n_product_rows": "products"}
+    for name, table in sizes.items():
+        row = row.crossJoin(raw[table].agg(F.count(F.lit(1)).alias(name)))  # one row each
     cells = F.col("n_clients").cast("double") * F.col("n_products").cast("double")
-    return row.withColumn(
-        "density", F.when(cells > 0, F.col("n_pairs") / cells).otherwise(F.lit(None).cast("double")))
+    return row.select(*sizes, "n_interactions", "n_clients", "n_products", "n_pairs", "n_all_pairs", F.when(
+        cells > 0, F.col("n_pairs") / cells).alias("density"))
 
 
 def column_cardinality(interactions: DataFrame, approximate: bool = False,
@@ -123,21 +119,25 @@ def product_quantity_summary(t: OrderTables) -> DataFrame:
     return out.orderBy("product_id")
 
 
-def pivot_client_product(matrix: DataFrame, max_columns: int = 10000) -> DataFrame:
+def pivot_client_product(matrix: DataFrame, spark: SparkSession, width: int = PIVOT_WIDTH) -> DataFrame:
     """Wide client x product table of summed quantity, 0 for pairs never bought.
 
-    Only sensible for a bounded catalogue: the product list becomes the column
-    list, so it is counted first and the job refuses catalogues wider than
-    ``max_columns`` instead of building an unusable table.
+    Products are the positions of ``quantities``, in the order of their codes
+    (``product_codes``).  A catalogue of more than ``width`` products is cut into
+    groups of that many: ``quantities[i]`` belongs to code ``first_code + i``, and
+    each client has one row per group, so no row grows with the catalogue.
     """
-    products = matrix.select("product_id").distinct()
-    n = products.count()
-    if n > max_columns:
-        raise ValueError(f"{n} products exceed the pivot width limit of {max_columns}; "
-                         "use the long matrix instead")
-    values = [r.product_id for r in products.orderBy("product_id").collect()]
-    wide = matrix.groupBy("client_id").pivot("product_id", values).agg(F.sum("rating"))
-    return wide.fillna(0.0, subset=[str(v) for v in values])
+    codes = materialize(dense_codes(matrix, spark, "product_id", label="pivot-codes"), spark, "pivot-codes")
+    n = codes.count()
+    first = (F.floor(F.col("code") / width) * width).cast("int")
+    bought = (matrix.join(codes, "product_id").groupBy("client_id", first.alias("first_code")).agg(
+        F.map_from_entries(F.collect_list(F.struct((F.col("code") % width).alias("i"), "rating"))).alias("cells")))
+    rows = matrix.select("client_id").distinct().select(
+        "client_id", F.explode(F.sequence(F.lit(0), F.lit(max(n - 1, 0)), F.lit(width))).alias("first_code"))
+    places = F.sequence(F.lit(0), F.least(F.lit(width), F.lit(n) - F.col("first_code")) - 1)
+    return rows.join(bought, ["client_id", "first_code"], "left").select(
+        "client_id", "first_code",
+        F.transform(places, lambda i: F.coalesce(F.try_element_at("cells", i), F.lit(0.0))).alias("quantities"))
 
 
 # Reference SQL (DuckDB), over the clean interactions defined in interactions.py.

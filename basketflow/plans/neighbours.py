@@ -19,7 +19,7 @@ from basketflow.operators.interactions import CLEAN_INTERACTIONS_SQL
 from basketflow.plans.context import MatrixContext, literal_ids, matrix_context, matrix_fingerprint
 from basketflow.sources.export import export, read_csv
 from basketflow.sources.model_store import load_model, read_model_folder, save_model
-from basketflow.sources.warehouse import scratch_path
+from basketflow.sources.warehouse import materialize, scratch_path
 
 WEIGHTINGS = {
     "cosine": wt.cosine_product_norms,
@@ -126,8 +126,9 @@ def _new_items(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def new_items_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unbought products per client through the cosine neighbour model."""
-    return _new_items(spark, data_dir, "cosine")
+    """Ten unbought products per client through the cosine neighbour model, written
+    as the recommendation table."""
+    return materialize(_new_items(spark, data_dir, "cosine"), spark, "recommendations")
 
 
 def new_items_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,12 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_workflow_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every stored definition into a node table (returned) and an edge
-    table, both written to the work folder."""
-    nodes, edges = gr.flatten_definitions(_defs(spark, data_dir))
+    table, both written to the work folder.  Definitions without a readable list of
+    nodes are written beside them, as ``unreadable``."""
+    defs = _defs(spark, data_dir)
+    nodes, edges = gr.flatten_definitions(defs)
     base = scratch_path(spark, "workflow-tables")
+    defs.where("nodes IS NULL").write.mode("overwrite").parquet(f"{base}/unreadable")
     nodes.write.mode("overwrite").parquet(f"{base}/nodes")
     edges.write.mode("overwrite").parquet(f"{base}/edges")
     return spark.read.schema(nodes.schema).parquet(f"{base}/nodes")

@@ -1,121 +1,135 @@
 """Execution status kept current while status events arrive as a stream.
 
-Main query: the event stream (declared schema, file source) gets an event-time
-watermark of 72 hours on ``ts``; ``dropDuplicatesWithinWatermark`` removes
-re-sent copies (its state lives in the checkpoint, so a restart never counts
-a copy twice) and drops events that arrive behind the watermark; a stateful
-aggregation per execution keeps the same record as the batch roll-up.  In
-update mode each micro-batch emits only the executions that changed; they are
-written to a change log partitioned by batch id with partition overwrite, so
-replaying a batch after a failure rewrites the same partition instead of
-adding rows.  The status table is the latest change per execution.
-
-Side query: the same stream, in the same file order, tracks the largest event
-time seen before each batch and writes the events that arrive behind the
-watermark (the ones the main query leaves out) to a late-events output.
+Each micro-batch merges its events into the status table.  Everything that a
+record holds (latest run status, earliest start, latest error, completed nodes)
+is a maximum, a minimum or a set, so an event that arrives twice changes nothing
+and no list of seen events is kept, also across restarts.
+
+An event more than 72 hours behind the latest event time of earlier batches is
+late: it goes to the late-events output and is not merged.
+
+The table has two parts.  Of the executions that may still change, each batch
+writes a new version, and the latest version counts.  An execution that has ended
+and is so old that all further events would be late is closed and not written
+again, so a batch only rewrites recent executions.  Every output is partitioned by batch number and a
+repeated batch replaces its own partition, so a restart neither loses nor doubles
+anything.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from basketflow.operators.status import rollup_aggregates
+from basketflow.operators.status import RUN_STATUS_ORDER, TERMINAL
 from basketflow.sources.tables import SCHEMAS
 
 LATENESS = "72 hours"
-LATENESS_SECONDS = 72 * 3600
-STATUS_COLUMNS = ["execution_id", "workflow_id", "status", "started_at", "ended_at", "error",
-                  "n_nodes_completed"]
-_WM_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
-                           T.StructField("max_ts", T.TimestampType())])
-
-
-def event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Status events from Parquet files landing in ``source_dir``, oldest file first."""
-    return (spark.readStream.schema(SCHEMAS["execution_events"])
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-
-
-def status_updates(events: DataFrame) -> DataFrame:
-    """Streaming per-execution records (update mode)."""
-    is_run = F.col("node_id").isNull()
-    completed = F.when(F.col("status") == "completed", F.col("node_id"))
-    return (events.withWatermark("ts", LATENESS)
-            .dropDuplicatesWithinWatermark(["event_id"])
-            .groupBy("execution_id")
-            .agg(*rollup_aggregates(is_run),
-                 F.size(F.collect_set(completed)).cast("bigint").alias("n_nodes_completed"))
-            .select(*STATUS_COLUMNS))
-
-
-def _write_changes(log_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(log_dir))
-    return write
-
-
-def _write_late(state_dir: str, late_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        try:
-            prior = (spark.read.schema(_WM_SCHEMA).parquet(state_dir)
-                     .where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0])
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            prior = None
-        if prior is not None:
-            mark = F.lit(prior).cast("timestamp") - F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")
-            (batch.where(F.col("ts") < mark).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(late_dir))
-        (batch.agg(F.max("ts").alias("max_ts")).select(F.lit(batch_id).cast("bigint").alias("batch_id"),
-                                                      "max_ts")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(state_dir))
-    return write
-
-
-def start_status_stream(spark: SparkSession, source_dir: str, out_dir: str,
-                        checkpoint_dir: str, available_now: bool = False,
-                        files_per_batch: int = 1) -> list[StreamingQuery]:
-    """Start the status query and the late-events query; returns both handles.
-
-    ``available_now`` processes what has landed and stops (batch-like catch-up
-    runs); otherwise the queries keep running on new files.
+PROGRESS = "max_ts timestamp, batch_id long"
+STATE = (
+    "execution_id string, workflow_id long, run struct<ts: timestamp, place: int, status: string>, "
+    "started_at timestamp, ended_at timestamp, failure struct<ts: timestamp, event_id: long, error: string>, "
+    "nodes array<string>, last_ts timestamp, batch_id long, closed boolean")
+LATE = T.StructType([*SCHEMAS["execution_events"].fields, T.StructField("batch_id", T.LongType())])
+
+
+def event_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Status events from Parquet files landing in ``source_dir``, oldest first; a
+    batch takes all new files unless ``files_per_batch`` bounds it."""
+    reader = spark.readStream.schema(SCHEMAS["execution_events"])
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source_dir)
+
+
+def event_state(events: DataFrame) -> DataFrame:
+    """What each event alone says about its execution."""
+    status, is_run = F.col("status"), F.col("node_id").isNull()
+    place = F.array_position(F.array(*map(F.lit, RUN_STATUS_ORDER)), status).cast("int")
+    return events.select(
+        "execution_id", "workflow_id",
+        F.when(is_run, F.struct("ts", place.alias("place"), "status")).alias("run"),
+        F.when(is_run & (status == "running"), F.col("ts")).alias("started_at"),
+        F.when(is_run & status.isin(TERMINAL), F.col("ts")).alias("ended_at"),
+        F.when(status == "failed", F.struct("ts", "event_id", "error")).alias("failure"),
+        F.array_compact(F.array(F.when(status == "completed", F.col("node_id")))).alias("nodes"),
+        F.col("ts").alias("last_ts"))
+
+
+def merged(states: DataFrame) -> DataFrame:
+    """One state per execution from any number of partial ones, in any order."""
+    return states.groupBy("execution_id").agg(
+        F.max("workflow_id").alias("workflow_id"), F.max("run").alias("run"),
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        F.max("failure").alias("failure"),
+        F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes"), F.max("last_ts").alias("last_ts"))
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The table written so far; empty before the first batch has written it."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _write(rows: DataFrame, path: str, batch_id: int, *parts: str) -> None:
+    rows.write.mode("overwrite").partitionBy(*parts).parquet(f"{path}/batch_id={batch_id}")
+
+
+def _open_states(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """Executions that may still change, as the last complete batch (before a given one) left them."""
+    done = _read(spark, f"{out_dir}/progress", PROGRESS)
+    last = (done if before is None else done.where(F.col("batch_id") < before)).agg(F.max("batch_id")).first()[0]
+    return _read(spark, f"{out_dir}/status", STATE).where(~F.col("closed") & (F.col("batch_id") == F.lit(last)))
+
+
+def _older(ts: Column, latest: Column) -> Column:
+    return F.coalesce(ts < latest - F.expr(f"INTERVAL {LATENESS}"), F.lit(False))
+
+
+def merge_batch(events: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Bring the tables below ``out_dir`` up to date with one micro-batch."""
+    spark = events.sparkSession
+    seen = _read(spark, f"{out_dir}/progress", PROGRESS).where(F.col("batch_id") < batch_id).agg(
+        F.max("max_ts").alias("_seen"))
+    events = events.persist()
+    marked = events.crossJoin(F.broadcast(seen))  # one row
+    late = _older(F.col("ts"), F.col("_seen"))
+    _write(marked.where(late).drop("_seen"), f"{out_dir}/late_events", batch_id)
+    latest = events.agg(F.max("ts").alias("ts")).crossJoin(seen).select(F.greatest("ts", "_seen").alias("max_ts"))
+    states = merged(_open_states(spark, out_dir, batch_id).drop("batch_id", "closed").unionByName(
+        event_state(marked.where(~late)))).crossJoin(F.broadcast(latest))
+    closed = F.col("ended_at").isNotNull() & _older(F.col("last_ts"), F.col("max_ts"))
+    _write(states.withColumn("closed", closed).drop("max_ts"), f"{out_dir}/status", batch_id, "closed")
+    _write(latest, f"{out_dir}/progress", batch_id)
+    events.unpersist()
+
+
+def start_status_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                        available_now: bool = False, files_per_batch: int | None = None) -> StreamingQuery:
+    """Start the query that keeps the status table; returns its handle.
+
+    ``available_now`` processes what has landed and stops (catch-up runs);
+    otherwise the query keeps running on new files.
     """
-    def trigger(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(
-            processingTime="10 seconds")
-    main = trigger(status_updates(event_stream(spark, source_dir, files_per_batch)).writeStream
-                   .outputMode("update").foreachBatch(_write_changes(f"{out_dir}/status_changes"))
-                   .option("checkpointLocation", f"{checkpoint_dir}/status")).start()
-    late = trigger(event_stream(spark, source_dir, files_per_batch).writeStream
-                   .foreachBatch(_write_late(f"{out_dir}/watermark_state", f"{out_dir}/late_events"))
-                   .option("checkpointLocation", f"{checkpoint_dir}/late")).start()
-    return [main, late]
+    writer = event_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(
+        lambda events, batch_id: merge_batch(events, batch_id, out_dir)).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
 def current_status(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The status table: the latest change of every execution."""
-    log = spark.read.parquet(f"{out_dir}/status_changes")
-    latest = F.max_by(F.struct(*STATUS_COLUMNS[1:]), F.col("batch_id"))
-    return (log.groupBy("execution_id").agg(latest.alias("r"))
-            .select("execution_id", *[F.col(f"r.{c}").alias(c) for c in STATUS_COLUMNS[1:]]))
+    """The status table: one record per execution."""
+    closed = _read(spark, f"{out_dir}/status", STATE).where("closed")
+    # An execution that went on after it was closed is in both parts.
+    states = merged(closed.unionByName(_open_states(spark, out_dir)))
+    return states.select("execution_id", "workflow_id", "run.status", "started_at", "ended_at", "failure.error",
+                         F.size("nodes").cast("long").alias("n_nodes_completed"))
 
 
 def late_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Events that arrived behind the watermark and were left out of the status."""
-    try:
-        return spark.read.parquet(f"{out_dir}/late_events")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            schema = T.StructType(SCHEMAS["execution_events"].fields
-                                  + [T.StructField("batch_id", T.LongType())])
-            return spark.createDataFrame([], schema)
-        raise
+    """Events that came too late to be merged."""
+    return _read(spark, f"{out_dir}/late_events", LATE)

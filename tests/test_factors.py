@@ -24,7 +24,11 @@ def _brute(xs, ys, excl, k):
     return out
 
 
-def test_blocked_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_blocked_top_k_equals_brute_force(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(fx, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(fx, "GROUPED_BLOCKS", 2)
+    monkeypatch.setattr(fx, "MAX_TASKS", 5)
     rng = np.random.default_rng(7)
     xs = {c: (rng.integers(-2, 3, 4).astype(float), 0.0) for c in range(1, 60)}
     ys = {p: (rng.integers(-2, 3, 4).astype(float), float(rng.integers(0, 2))) for p in range(100, 190)}
@@ -34,7 +38,9 @@ def test_blocked_top_k_equals_brute_force(spark):
     pr = spark.createDataFrame([(p, [float(v) for v in y], b) for p, (y, b) in ys.items()],
                                "product_id long, factors array<double>, bias double")
     ex = spark.createDataFrame(sorted(excl), "client_id long, product_id long")
-    top = fx.blocked_top_k(cl, pr, ex, 10, client_block=8, product_block=16).collect()
+    top = fx.blocked_top_k(cl, pr, ex, 10, client_block=8, product_block=16)
+    assert top.select(F.spark_partition_id()).distinct().count() <= 8
+    top = top.collect()
     got = {}
     for r in sorted(top, key=lambda r: (r.client_id, r.rank)):
         got.setdefault(r.client_id, []).append(r.product_id)

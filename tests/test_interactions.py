@@ -73,9 +73,9 @@ def test_empty_input_keeps_schema(spark):
 
 
 def test_write_with_quarantine(spark, sf0001, tmp_path):
-    written = rel.write_clean_interactions(spark, sf0001, str(tmp_path))
-    assert written.count() == rel.clean_interactions(spark, sf0001).count()
-    rejected = spark.read.parquet(str(tmp_path / "rejected_lines"))
+    written = rel.clean_interactions(spark, sf0001, str(tmp_path / "lines"))
+    assert written.count() == inter.clean_interactions(rel.load(spark, sf0001)).count()
+    rejected = spark.read.parquet(str(tmp_path / "lines" / "clean=false"))
     assert rejected.where("reason IS NULL").count() == 0
     raw = spark.read.parquet(f"{sf0001}/delivery_order_items.parquet").select("id").distinct().count()
     assert written.count() + rejected.count() == raw

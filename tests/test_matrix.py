@@ -4,7 +4,7 @@ import pytest
 from compare import assert_same, duck
 
 from basketflow.functions.ranking import dense_codes, running_positions
-from basketflow.operators.matrix import user_item_matrix
+from basketflow.operators.matrix import pivot_client_product, user_item_matrix
 from basketflow.plans import relational as rel
 
 QUERIES = [
@@ -51,6 +51,16 @@ def test_duplicate_pair_is_summed(spark):
     assert got == {(1, 10): (5.0, 2), (2, 10): (-1.0, 1)}
 
 
+def test_pivot_has_a_place_for_every_product(spark):
+    rows = spark.createDataFrame([(1, 10, 5.0), (1, 40, 2.0), (2, 20, -1.0), (3, 30, 4.0)],
+                                 "client_id long, product_id long, rating double")
+    whole = {r.client_id: r.quantities for r in pivot_client_product(rows, spark).collect()}
+    assert whole == {1: [5.0, 0.0, 0.0, 2.0], 2: [0.0, -1.0, 0.0, 0.0], 3: [0.0, 0.0, 4.0, 0.0]}
+    cut = {(r.client_id, r.first_code): r.quantities for r in pivot_client_product(rows, spark, width=3).collect()}
+    assert cut == {(c, i): q[i:i + 3] for c, q in whole.items() for i in (0, 3)}
+    assert pivot_client_product(rows.limit(0), spark).count() == 0
+
+
 def test_dense_codes_unsorted_ids(spark):
     ids = spark.createDataFrame([(30,), (10,), (20,), (10,), (None,)], "id long")
     got = {r.id: r.code for r in dense_codes(ids, spark, "id").collect()}

@@ -2,6 +2,7 @@
 
 from basketflow.operators import neighbors as nbr
 from basketflow.operators import weights as wt
+from basketflow.operators.interactions import clean_interactions
 from basketflow.plans import relational
 from basketflow.plans.context import matrix_context
 
@@ -13,7 +14,7 @@ def _plan(df, capsys, mode="formatted"):
 
 
 def test_line_filters_reach_the_scan(spark, sf001, capsys):
-    plan = _plan(relational.clean_interactions(spark, sf001), capsys)
+    plan = _plan(clean_interactions(relational.load(spark, sf001)), capsys)
     assert "PushedFilters: [IsNotNull(product_id), IsNotNull(quantity), IsNotNull(unit_price)]" in plan
     assert "ReadSchema: struct<id:bigint,delivery_order_id:bigint,product_id:bigint,quantity:double,unit_price:double>" in plan
 

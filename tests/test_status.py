@@ -9,7 +9,7 @@ from compare import assert_same, duck
 from basketflow.operators import status as st
 from basketflow.plans import workflows as wf
 from basketflow.sources.tables import SCHEMAS
-from basketflow.streaming.status_stream import current_status, late_events, start_status_stream
+from basketflow.streaming.status_stream import current_status, late_events, merge_batch, start_status_stream
 
 QUERIES = [
     (wf.execution_status_rollup, wf.EXECUTION_STATUS_ROLLUP_SQL),
@@ -64,12 +64,10 @@ def test_stream_equals_batch_with_copies_late_event_and_restart(spark, tmp_path)
     for i, rows in enumerate(files[:2]):
         spark.createDataFrame(rows, SCHEMAS["execution_events"]).coalesce(1).write.parquet(
             str(landing / f"f{i}"))
-    for q in start_status_stream(spark, f"{landing}/*", out, ck, available_now=True):
-        q.awaitTermination()
+    start_status_stream(spark, f"{landing}/*", out, ck, available_now=True).awaitTermination()
     spark.createDataFrame(files[2], SCHEMAS["execution_events"]).coalesce(1).write.parquet(
         str(landing / "f2"))
-    for q in start_status_stream(spark, f"{landing}/*", out, ck, available_now=True):
-        q.awaitTermination()
+    start_status_stream(spark, f"{landing}/*", out, ck, available_now=True).awaitTermination()
     got = current_status(spark, out)
     on_time = [r for rows in files for r in rows if r[0] != 7]
     expected = st.execution_status_rollup(spark.createDataFrame(on_time, SCHEMAS["execution_events"]))
@@ -78,6 +76,21 @@ def test_stream_equals_batch_with_copies_late_event_and_restart(spark, tmp_path)
     assert os.path.isdir(out)
 
 
+def test_no_event_is_both_counted_and_late(spark, tmp_path):
+    # Made-up events: batches far apart, a repeated batch, and a run that goes on after it was closed.
+    batches = [[_ev(1, "a", None, "running", 0), _ev(2, "a", None, "completed", 1), _ev(3, "b", None, "running", 2)],
+               [_ev(4, "b", "n1", "completed", 9000)],
+               [_ev(5, "b", "n2", "completed", 3), _ev(6, "a", "n1", "completed", 8999),
+                _ev(7, "b", None, "stopped", 9001)]]
+    out = str(tmp_path)
+    for number in (0, 1, 1, 2, 2):
+        merge_batch(spark.createDataFrame(batches[number], SCHEMAS["execution_events"]), number, out)
+    assert [r.event_id for r in late_events(spark, out).collect()] == [5]
+    on_time = [e for b in batches for e in b if e[0] != 5]
+    expected = st.execution_status_rollup(spark.createDataFrame(on_time, SCHEMAS["execution_events"]))
+    assert sorted(map(tuple, current_status(spark, out).collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_execution_durations_equal_sql(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_same(wf.execution_durations(spark, folder), duck(wf.EXECUTION_DURATIONS_SQL, folder))
