@@ -7,9 +7,8 @@ together, and how often.  Spark numbers the pieces of each length and looks up
 the sequence and offset of each number.
 
 The plan starts with the dominance reduction of Martello and Toth: from the
-longest piece down, a piece and its partner are fixed for good where no other
-filling of the rest could be better (the partner fills it exactly, or nothing
-else fits beside it).  What remains is packed best-fit, longest first.
+longest piece down, a piece and up to two others are fixed for good where no other
+filling of the rest could be better.  What remains is packed best-fit, longest first.
 
 Null texts count like empty ones: each is one piece that holds only the end
 token.  Rows that repeat are packed as often as they occur.
@@ -18,6 +17,7 @@ token.  Rows that repeat are packed as often as they occur.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 from zlib import crc32
@@ -37,30 +37,50 @@ END_ID = 1
 Pattern = tuple[tuple[int, ...], int]  # lengths in one sequence, number of such sequences
 
 
+def dominating_set(counts: np.ndarray, length: int, capacity: int) -> tuple[int, ...] | None:
+    """Pieces to put with one of ``length`` such that no other filling of that sequence
+    can be better; None if that isn't certain.
+
+    Another filling is no better if its pieces can trade places with those of the
+    set, each with one at least as long, or all with a single one.
+    """
+    rest = capacity - length
+    left = counts[:rest + 1].copy()
+    if length <= rest:
+        left[length] -= 1
+    fitting = np.flatnonzero(left[1:]) + 1
+    if not len(fitting):
+        return ()
+    longest = int(fitting[-1])
+    smallest = np.repeat(fitting[:3], np.minimum(left[fitting[:3]], 3))[:3]
+    if longest == rest or len(smallest) < 2 or smallest[:2].sum() > rest:
+        return (longest,)
+    if len(smallest) == 3 and smallest.sum() <= rest:
+        return None  # three more pieces fit, so there are too many fillings to compare
+    at = np.searchsorted(fitting, rest - fitting, side="right") - 1  # the longest that fits beside each
+    at -= (at == np.arange(len(fitting))) & (left[fitting] == 1)
+    short, long = fitting[at >= 0], fitting[at[at >= 0]]
+    if (short + long).max() <= longest:
+        return (longest,)
+    beside = int(at[-1])
+    if beside >= 0 and short[short <= long].max() <= fitting[beside]:
+        return longest, int(fitting[beside])
+    return None
+
+
 def reduce_by_dominance(counts: np.ndarray, capacity: int) -> list[Pattern]:
-    """Fix dominating sets and take them out of ``counts`` (pieces per length)."""
+    """Fix dominating sets of one to three pieces and take them out of ``counts`` (pieces per length)."""
     fixed: list[Pattern] = []
     for length in range(capacity, 0, -1):
         while counts[length]:
-            rest = capacity - length
-            fitting = np.flatnonzero(counts[1:rest + 1]) + 1
-            if rest == length and counts[length] == 1:
-                fitting = fitting[fitting != length]
-            if not len(fitting):
-                fixed.append(((length,), int(counts[length])))
-                counts[length] = 0
-                break
-            partner = int(fitting[-1])
-            two_smallest = fitting[0] + (fitting[0] if counts[fitting[0]] > 1 else (
-                fitting[1] if len(fitting) > 1 else capacity))
-            if partner != rest and two_smallest <= rest:
-                break  # other fillings may be better
-            times = int(counts[length] // 2 if partner == length else min(counts[length], counts[partner]))
-            if not times:
+            others = dominating_set(counts, length, capacity)
+            if others is None:
                 break
-            fixed.append(((length, partner), times))
-            counts[length] -= times
-            counts[partner] -= times
+            pieces = Counter((length, *others))
+            times = min(int(counts[x]) // n for x, n in pieces.items())
+            fixed.append((tuple(sorted(pieces.elements(), reverse=True)), times))
+            for x, n in pieces.items():
+                counts[x] -= n * times
     return fixed
 
 
