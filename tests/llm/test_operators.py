@@ -112,11 +112,14 @@ def test_sequence_plan_is_complete_and_close_to_the_bound():
 
 
 def test_dominance_reduction_keeps_the_optimum():
-    # By hand: 70+30 fits exactly, 95 has no partner; 60 has better fillings than 25, so it stays.
+    # By hand: 95 has no partner, 70+30 and 60+25+15 fit exactly, 12 is left alone.
     counts = np.zeros(101, int)
     counts[[70, 30, 95, 60, 25, 15, 12]] = 1
     fixed = packing.reduce_by_dominance(counts, 100)
-    assert fixed == [((95,), 1), ((70, 30), 1)] and counts[60] == 1
+    assert fixed == [((95,), 1), ((70, 30), 1), ((60, 25, 15), 1), ((12,), 1)] and not counts.any()
+    # Three more pieces fit beside each of these, so none is certain.
+    counts[[60, 25, 9, 8, 7]] = 1
+    assert packing.reduce_by_dominance(counts, 100) == [] and counts.sum() == 5
 
 
 def test_toxicity_on_held_out_texts(spark, docs):
