@@ -4,9 +4,10 @@ The network predicts a word from its neighbours on both sides.  A text's score i
 the sum of its words' log-probabilities, each word masked in turn.
 
 *Words and classes.*  The most frequent words of the whole corpus are the
-vocabulary; other words count as unknown words of their length.  The network
-predicts a word's class (frequent words have one of their own); within a class,
-words keep their share of the corpus.
+vocabulary; the classes of all others go by length.  The network predicts a word's
+class (frequent words have one of their own); within a class, every word keeps its
+share of the corpus.  The shares of words outside the vocabulary are too many for
+one machine, so they are joined to the texts' words.
 
 *Training.*  A window is (class before, class, class after), so the corpus has at
 most ``CLASSES ** 3`` different ones.  Spark counts every window of every text;
@@ -25,7 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.sources.warehouse import materialize
@@ -33,7 +34,7 @@ from basketflow.sources.warehouse import materialize
 VOCABULARY = 20_000
 CLASSES = 128
 OWN_CLASS = 96          # most frequent words with a class of their own
-UNKNOWN = 14            # unknown words by length, the last class for longer ones
+UNKNOWN = 14            # other words by length, the last class for longer ones
 EDGE = CLASSES - 1      # before the first and after the last word
 HIDDEN = 32
 STEPS = 250
@@ -59,7 +60,7 @@ def word_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 class Coder:
-    """Numbers of words: their rank in the vocabulary, then the unknown words by length."""
+    """Numbers of words: their rank in the vocabulary, then the other words by length."""
 
     def __init__(self, vocabulary: list[str]):
         self.vocabulary = {w: i for i, w in enumerate(vocabulary)}
@@ -152,7 +153,9 @@ def _summed(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
 @dataclass
 class WindowModel:
     vocabulary: list[str]
-    within_class: np.ndarray   # log share of each word in its class
+    within_class: np.ndarray   # log share of each vocabulary word in its class, 0 for the others
+    counts: DataFrame          # (word, n) of all words
+    by_length: list[float]     # how many words outside the vocabulary have each length
     by_neighbours: np.ndarray  # log-probability, [before, after, class]
 
 
@@ -162,22 +165,37 @@ def fit(texts: DataFrame, text_col: str = "text") -> WindowModel:
     top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
     vocabulary = top["word"].tolist()
     classes = Coder(vocabulary).classes
-    n = np.r_[top["n"].to_numpy(float), np.ones(UNKNOWN)]  # unknown words of a length are one word
-    within = np.log(n / np.bincount(classes, n, CLASSES)[classes])
-    return WindowModel(vocabulary, within, train_network(window_counts(texts, vocabulary, text_col)))
+    n = top["n"].to_numpy(float)
+    by_length = np.zeros(UNKNOWN)
+    for row in counts.groupBy(F.least(F.length("word"), F.lit(UNKNOWN)).alias("length")).agg(F.sum("n").alias("n")).collect():
+        by_length[row.length - 1] = row.n
+    by_length -= np.bincount([min(len(w), UNKNOWN) - 1 for w in vocabulary], n, UNKNOWN)
+    within = np.r_[np.log(n / np.bincount(classes[:len(n)], n, CLASSES)[classes[:len(n)]]), np.zeros(UNKNOWN)]
+    network = train_network(window_counts(texts, vocabulary, text_col))
+    return WindowModel(vocabulary, within, counts, by_length.tolist(), network)
 
 
-def pseudo_likelihood(text: Column, model: WindowModel) -> Column:
-    """Struct of ``n_words`` and ``log_likelihood`` of each text."""
+def pseudo_likelihood(texts: DataFrame, model: WindowModel, text_col: str = "text") -> DataFrame:
+    """The other columns of ``texts`` with ``n_words`` and ``log_likelihood`` of each text."""
+    vocabulary, within, by_neighbours = model.vocabulary, model.within_class, model.by_neighbours
 
-    @F.arrow_udf("struct<n_words: long, log_likelihood: double>")
+    @F.arrow_udf("struct<n_words: long, log_likelihood: double, others: array<string>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder, table = Coder(model.vocabulary), model.by_neighbours.ravel()
-        for texts in batches:
-            coded = [coder.codes(t) for t in texts.to_pylist()]
-            sums = [float(table[coder.windows(c)].sum(dtype=float) + model.within_class[c].sum()) for c in coded]
+        coder, table = Coder(vocabulary), by_neighbours.ravel()
+        for batch in batches:
+            rows = batch.to_pylist()
+            coded = [coder.codes(t) for t in rows]
+            sums = [float(table[coder.windows(c)].sum(dtype=float) + within[c].sum()) for c in coded]
+            others = [[w for w in (t or "").lower().split() if w not in coder.vocabulary] for t in rows]
             yield pa.StructArray.from_arrays(
-                [pa.array([len(c) for c in coded], pa.int64()), pa.array(sums, pa.float64())],
-                ["n_words", "log_likelihood"])
-
-    return score(text)
+                [pa.array([len(c) for c in coded], pa.int64()), pa.array(sums, pa.float64()),
+                 pa.array(others, pa.list_(pa.string()))], ["n_words", "log_likelihood", "others"])
+
+    kept = [c for c in texts.columns if c != text_col]
+    scored = materialize(texts.select(F.struct(*kept, F.lit(0).alias("_")).alias("kept"), score(F.col(text_col)).alias("s"),
+                                      F.monotonically_increasing_id().alias("row")), texts.sparkSession, "text-scores")
+    of_length = F.element_at(F.array(*map(F.lit, model.by_length)), F.least(F.length("word"), F.lit(UNKNOWN)))
+    shares = scored.select("row", F.explode("s.others").alias("word")).join(model.counts, "word", "left").groupBy("row").agg(
+        F.sum(F.log(F.coalesce("n", F.lit(1)) / F.greatest(of_length, F.lit(1.0)))).alias("share"))
+    return scored.join(shares, "row", "left").select(*[F.col("kept")[c].alias(c) for c in kept], "s.n_words", (
+        F.col("s.log_likelihood") + F.coalesce("share", F.lit(0.0))).alias("log_likelihood"))

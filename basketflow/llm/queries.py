@@ -104,9 +104,8 @@ def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked pseudo-likelihood of every document under a window network trained on all of them."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = docs.select("doc_id", lm_scoring.pseudo_likelihood(F.col("text"), lm_scoring.fit(docs)).alias("s"))
-    return scored.select("doc_id", "s.n_words", "s.log_likelihood", F.try_divide(
-        "s.log_likelihood", "s.n_words").alias("mean_log_likelihood"))
+    return lm_scoring.pseudo_likelihood(docs, lm_scoring.fit(docs)).withColumn(
+        "mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

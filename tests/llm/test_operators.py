@@ -179,14 +179,27 @@ def test_natural_word_order_is_likelier(spark, docs):
     model = lm_scoring.fit(spark.createDataFrame(made, "text string"))
     mixed = made[0][0].split()
     rnd.shuffle(mixed)
-    pair = spark.createDataFrame([(made[0][0],), (" ".join(mixed),)], "text string").coalesce(1)
-    natural, shuffled = [r[0] for r in pair.select(lm_scoring.pseudo_likelihood(F.col("text"), model)).collect()]
+    pair = spark.createDataFrame([(0, made[0][0]), (1, " ".join(mixed))], "id int, text string")
+    natural, shuffled = sorted(lm_scoring.pseudo_likelihood(pair, model).collect())
     assert natural.log_likelihood > shuffled.log_likelihood
-    scored = docs.select("text", lm_scoring.pseudo_likelihood(F.col("text"), lm_scoring.fit(docs)).alias("s")).collect()
-    assert all(r.s.n_words == len((r.text or "").split()) and r.s.log_likelihood <= 0 for r in scored)
+    scored = lm_scoring.pseudo_likelihood(docs.withColumn("same", F.col("text")), lm_scoring.fit(docs)).collect()
+    assert len(scored) == docs.count()
+    assert all(r.n_words == len((r.same or "").split()) and r.log_likelihood <= 0 for r in scored)
     assert lm_scoring.fit(empty(docs)).vocabulary == []
 
 
+def test_rare_junk_words_are_less_likely_than_prose(spark):
+    rnd = random.Random(6)
+    # Made-up prose of 20,000 words, some far more frequent than others, and junk words that occur about once each.
+    words = ["".join(rnd.choices("abcdefghij", k=6)) for _ in range(20_000)]
+    junk = ["".join(rnd.choices("uvwxyz", k=6)) for _ in range(4_000)]
+    rows = [(i, " ".join(rnd.choices(words, [1 / k for k in range(1, 20_001)], k=900) + words[i * 100:i * 100 + 100])) for i in range(200)]
+    rows += [(1000 + i, " ".join(junk[i * 400:i * 400 + 400])) for i in range(10)]
+    texts = spark.createDataFrame(rows, "id int, text string")
+    means = {r.id: r.log_likelihood / r.n_words for r in lm_scoring.pseudo_likelihood(texts, lm_scoring.fit(texts)).collect()}
+    assert max(v for k, v in means.items() if k >= 1000) < min(v for k, v in means.items() if k < 1000)
+
+
 def test_main_text_of_held_out_layouts(spark):
     words = "river stone garden window letter morning".split()
     rnd = random.Random(2)
