@@ -1,44 +1,51 @@
-"""Masked pseudo-likelihood of texts under a small bidirectional window network.
+"""Masked pseudo-likelihood of texts under a bidirectional window network.
 
-The network predicts a word from its neighbours on both sides.  A text's score is
-the sum of its words' log-probabilities, each word masked in turn.
+The network predicts a word from the four words on each side of it.  A text's score
+is the sum of its words' log-probabilities, each word masked in turn.
 
-*Words and classes.*  The most frequent words of the whole corpus are the
-vocabulary; the classes of all others go by length.  The network predicts a word's
-class (frequent words have one of their own); within a class, every word keeps its
-share of the corpus.  The shares of words outside the vocabulary are too many for
-one machine, so they are joined to the texts' words.
+*Words.*  Every word that occurs ``LEAST`` times in the corpus has vectors of its own,
+so the vocabulary grows with the corpus.  A rarer word, of which a network could
+learn little, shares vectors with rare words of the same ending, and pays for its own
+share among them.  These shares are too many for one machine, so they are joined to
+the texts' words.
 
-*Training.*  A window is (class before, class, class after), so the corpus has at
-most ``CLASSES ** 3`` different ones.  Spark counts every window of every text;
-the network is trained in numpy on those counts, which gives the same gradients
-as the running text.  Its predictions for all pairs of neighbours then fit in a
-table, and scoring a word is a look-up.
+*Network.*  The neighbours' vectors, weighted by place, make a hidden layer.  From it,
+yes-or-no decisions lead down a Huffman tree to the word, so probabilities sum to 1
+over all words at a cost that follows a word's code length.  Before training, the
+decisions have the odds of the corpus: the network starts as a unigram model.
+
+*Training.*  Each task trains a copy on its part of the texts; Spark averages the
+changes, ``ROUNDS`` times in one pass over the corpus.  The model has to fit into a
+Python worker.
 
 Null and empty texts have no words: their sum is 0 and their mean null.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.sources.warehouse import materialize
 
-VOCABULARY = 20_000
-CLASSES = 128
-OWN_CLASS = 96          # most frequent words with a class of their own
-UNKNOWN = 14            # other words by length, the last class for longer ones
-EDGE = CLASSES - 1      # before the first and after the last word
-HIDDEN = 32
-STEPS = 250
-RATE = 0.02
+LEAST = 20              # occurrences of a word with vectors of its own
+ENDING = 3              # characters by which rarer words are grouped
+WINDOW = 4              # words on each side
+SIZE = 32               # of a vector; the hidden layer's last unit is always 1
+ROUNDS = 3
+RATE = 0.1
+STEP_WORDS = 1024       # words between two updates
+DENSE = 128             # decisions nearest to the root, computed for all words at once
+BLOCK = 2048            # vectors that travel together
 HELD_WORDS = 500_000    # distinct words that a task counts or remembers at a time
 
 
@@ -60,142 +67,250 @@ def word_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 class Coder:
-    """Numbers of words: their rank in the vocabulary, then the other words by length."""
+    """Numbers of words: their place in the vocabulary, then the groups of rarer words."""
 
-    def __init__(self, vocabulary: list[str]):
+    def __init__(self, vocabulary: list[str], groups: int):
         self.vocabulary = {w: i for i, w in enumerate(vocabulary)}
+        self.groups = groups
         self.known = dict(self.vocabulary)
-        bands = len(vocabulary) / OWN_CLASS
-        n_bands = EDGE - UNKNOWN - OWN_CLASS
-        rank = np.arange(len(vocabulary))
-        band = np.log(np.maximum(rank, OWN_CLASS) / OWN_CLASS) / max(np.log(max(bands, 1.0)), 1e-9) * n_bands
-        self.classes = np.r_[np.where(rank < OWN_CLASS, rank, OWN_CLASS + np.minimum(band.astype(int), n_bands - 1)),
-                             np.arange(EDGE - UNKNOWN, EDGE)]
-
-    def codes(self, text: str | None) -> np.ndarray:
-        words = (text or "").lower().split()
-        if len(self.known) > HELD_WORDS:
+
+    def codes(self, words: list[str]) -> np.ndarray:
+        if len(self.known) > len(self.vocabulary) + HELD_WORDS:
             self.known = dict(self.vocabulary)
         for word in set(words).difference(self.known):
-            self.known[word] = len(self.vocabulary) + min(len(word), UNKNOWN) - 1
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            self.known[word] = len(self.vocabulary) + zlib.crc32(word[-ENDING:].encode()) % self.groups
+        return np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))
 
-    def windows(self, codes: np.ndarray) -> np.ndarray:
-        """Each word's window as one number: before, after, then the word's own class."""
-        padded = np.r_[EDGE, self.classes[codes], EDGE]
-        return (padded[:-2] * CLASSES + padded[2:]) * CLASSES + padded[1:-1]
+    def stream(self, texts: list[list[str]]) -> np.ndarray:
+        """All texts' codes, with a window of edges (-1) before, between and after them."""
+        edge = np.full(WINDOW, -1, np.int32)
+        return np.concatenate([edge, *(part for words in texts for part in (self.codes(words), edge))])
 
 
-def window_counts(texts: DataFrame, vocabulary: list[str], text_col: str = "text") -> np.ndarray:
-    """How often each window occurs in the corpus, [before, after, class]."""
+def huffman_tree(n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Paths to the leaves with weights ``n``, and the log odds of each decision.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, counts = Coder(vocabulary), np.zeros(CLASSES ** 3, np.int64)
-        for batch in batches:
-            rows = batch[0].to_pylist()
-            for at in range(0, len(rows), 256):
-                found = np.concatenate([coder.windows(coder.codes(t)) for t in rows[at:at + 256]])
-                which, n = np.unique(found, return_counts=True)
-                counts[which] += n
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["window", "n"])
-
-    table = texts.select(text_col).mapInArrow(count, "window long, n long").groupBy("window").agg(
-        F.sum("n").alias("n")).toPandas()  # CLASSES ** 3 rows at most
-    counts = np.zeros(CLASSES ** 3)
-    counts[table["window"].to_numpy(np.int64)] = table["n"]
-    return counts.reshape(CLASSES, CLASSES, CLASSES)
-
-
-def train_network(counts: np.ndarray, seed: int = 7) -> np.ndarray:
-    """Log-probability of each class between each pair of neighbours, [before, after, class].
-
-    One hidden layer over the two neighbours' vectors, softmax over classes, Adam
-    on the cross-entropy of all counted windows.
+    Leaf i's path is ``branches[starts[i]:starts[i + 1]]``; a branch is twice the
+    decision's number, plus 1 for yes.  Heavier decisions have lower numbers.
     """
-    seen = np.flatnonzero(counts.sum(axis=2).ravel())
-    before, after = np.divmod(seen, CLASSES)
-    target = counts.reshape(-1, CLASSES)[seen].astype(np.float32)
-    total = max(target.sum(), 1.0)
-    weight = target.sum(axis=1, keepdims=True) / total
-    target /= total
-    rng = np.random.default_rng(seed)
-    shares = np.log(target.sum(axis=0) + 1e-7) if len(seen) else np.zeros(CLASSES)
-    left, right = (rng.normal(0, 0.3, (CLASSES, HIDDEN)).astype(np.float32) for _ in range(2))
-    out, bias = np.zeros((HIDDEN, CLASSES), np.float32), shares.astype(np.float32)
-    params = [left, right, out, bias]
-    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
-    for step in range(1, STEPS + 1 if len(seen) else 1):
-        hidden = np.tanh(left[before] + right[after])
-        error = weight * _softmax(hidden @ out + bias) - target
-        back = (error @ out.T) * (1 - hidden * hidden)
-        grads = [_summed(before, back), _summed(after, back), hidden.T @ error, error.sum(axis=0)]
-        for p, g, (m, v) in zip(params, grads, moments):
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            p -= RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
-    hidden = np.tanh(left[:, None] + right[None, :]).reshape(-1, HIDDEN)
-    return np.log(_softmax(hidden @ out + bias) + 1e-12).reshape(counts.shape)
-
-
-def _softmax(x: np.ndarray) -> np.ndarray:
-    e = np.exp(x - x.max(axis=1, keepdims=True))
-    return e / e.sum(axis=1, keepdims=True)
-
-
-def _summed(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Sum of the values of each class."""
-    chosen = np.zeros((CLASSES, len(rows)), np.float32)
-    chosen[rows, np.arange(len(rows))] = 1
-    return chosen @ values
+    leaves = len(n)
+    order = np.argsort(n, kind="stable")
+    weight = [*n[order].tolist(), *[0.0] * (leaves - 1)]
+    up = np.zeros(2 * leaves - 1, np.int64)
+    odds = np.zeros(leaves - 1, np.float32)
+    leaf, inner = 0, leaves
+    for new in range(leaves, 2 * leaves - 1):
+        pair = []
+        for _ in range(2):
+            if leaf < leaves and (inner >= new or weight[leaf] <= weight[inner]):
+                pair.append(leaf)
+                leaf += 1
+            else:
+                pair.append(inner)
+                inner += 1
+        no, yes = pair
+        number = 2 * leaves - 2 - new
+        weight[new] = weight[no] + weight[yes]
+        odds[number] = np.log(weight[yes] / weight[no])
+        up[no], up[yes] = 2 * number, 2 * number + 1
+    at, who, levels = np.arange(leaves), order, []
+    while len(at) and leaves > 1:
+        levels.append((who, up[at]))
+        at = 2 * leaves - 2 - up[at] // 2
+        who, at = who[at < 2 * leaves - 2], at[at < 2 * leaves - 2]
+    who = np.concatenate([w for w, _ in levels] or [order[:0]])
+    branches = np.concatenate([b for _, b in levels] or [order[:0]])
+    starts = np.r_[0, np.cumsum(np.bincount(who, minlength=leaves))]
+    return branches[np.lexsort((branches, who))].astype(np.int32), starts, odds
+
+
+class Network:
+    """Vectors of words, places and decisions in one table, and the tree."""
+
+    def __init__(self, n: np.ndarray, seed: int = 7):
+        self.branches, self.starts, odds = huffman_tree(n)
+        near = np.r_[0, np.cumsum(self.branches < 2 * DENSE)]
+        self.middle = self.starts[:-1] + near[self.starts[1:]] - near[self.starts[:-1]]
+        self.words, self.decisions = len(n) + 1, len(n) + 1 + 2 * WINDOW
+        self.table = np.zeros((self.decisions + len(odds), SIZE), np.float32)
+        self.table[:self.words] = np.random.default_rng(seed).normal(0, 0.3, (self.words, SIZE))
+        self.table[self.words:self.decisions] = 0.5
+        self.table[self.decisions:, -1] = odds
+
+    @classmethod
+    def of(cls, state: dict) -> Network:
+        """A network with the attributes of another and a table of its own."""
+        new = object.__new__(cls)
+        new.__dict__ |= state | {"table": state["table"].copy(), "squares": np.full(len(state["table"]), 1e-2, np.float32)}
+        return new
+
+    def _paths(self, codes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each decision on the codes' paths: whose it is, its number, and 1 for yes or -1."""
+        length = (last - first)[codes]
+        whose = np.repeat(np.arange(len(codes)), length)
+        branch = self.branches[np.arange(len(whose)) + np.repeat(first[codes] - np.cumsum(length) + length, length)]
+        return whose, branch >> 1, ((branch & 1) * 2 - 1).astype(np.float32)
+
+    def run(self, stream: np.ndarray, learn: bool = False) -> np.ndarray:
+        """Log-probability of each code of the stream but the first and last window; 0 for edges and when learning."""
+        inner = stream[WINDOW:-WINDOW]
+        at = np.flatnonzero(inner >= 0)
+        codes, result = inner[at], np.zeros(len(inner))
+        if not len(codes):
+            return result
+        vectors, places = self.table[stream], self.table[self.words:self.decisions]
+        shifts = [k for k in range(2 * WINDOW + 1) if k != WINDOW]
+        hidden = sum(vectors[k:k + len(inner)] * place for k, place in zip(shifts, places))
+        hidden = np.tanh(hidden[at])
+        hidden[:, -1] = 1
+        out = self.table[self.decisions:]
+        near = out[:DENSE]
+        whose, number, sign = self._paths(codes, self.starts[:-1], self.middle)
+        cells = whose * len(near) + number
+        x = (hidden @ near.T).ravel()[cells] * sign
+        far_whose, far, far_sign = self._paths(codes, self.middle, self.starts[1:])
+        far_hidden, far_out = hidden[far_whose], out[far]
+        far_x = np.einsum("ij,ij->i", far_hidden, far_out) * far_sign
+        against, far_against = np.exp(-np.maximum(x, -80)), np.exp(-np.maximum(far_x, -80))  # odds
+        if not learn:
+            result[at] = -np.bincount(whose, np.log1p(against), len(codes)) - np.bincount(
+                far_whose, np.log1p(far_against), len(codes))
+        else:
+            error = np.zeros((len(codes), len(near)), np.float32)
+            error.ravel()[cells] = sign * against / (1 + against)
+            far_error = (far_sign * far_against / (1 + far_against))[:, None]
+            back = error @ near
+            if len(far):
+                begins = np.flatnonzero(np.r_[True, far_whose[1:] != far_whose[:-1]])
+                back[far_whose[begins]] += np.add.reduceat(far_error * far_out, begins)
+            back *= 1 - hidden * hidden
+            spread = np.zeros((len(inner), SIZE), np.float32)
+            spread[at] = back
+            to_words, to_places = np.zeros_like(vectors), np.empty_like(places)
+            for i, k in enumerate(shifts):
+                to_words[k:k + len(inner)] += spread * places[i]
+                to_places[i] = np.einsum("ij,ij->j", spread, vectors[k:k + len(inner)])
+            self._move(np.arange(len(near)) + self.decisions, error.T @ hidden)
+            self._move(*_summed(far + self.decisions, far_error * far_hidden))
+            self._move(np.arange(self.words, self.decisions), to_places)
+            self._move(*_summed(np.where(stream < 0, self.words - 1, stream), to_words))
+        return result
+
+    def _move(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+        """Adagrad with one rate for each vector."""
+        self.squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / SIZE
+        self.table[rows] += gradient * (RATE / np.sqrt(self.squares[rows]))[:, None]
+
+    def run_all(self, stream: np.ndarray, learn: bool = False) -> np.ndarray:
+        inner = len(stream) - 2 * WINDOW
+        return np.concatenate([np.zeros(0), *(self.run(stream[i:min(i + STEP_WORDS, inner) + 2 * WINDOW], learn)
+                                              for i in range(0, inner, STEP_WORDS))])
+
+
+def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row once, with the sum of its values."""
+    if not len(rows):
+        return rows, values
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    begins = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+    return rows[begins], np.add.reduceat(values[order], begins)
+
+
+def _words(batch: pa.Array) -> Iterator[list[list[str]]]:
+    for at in range(0, len(batch), 256):
+        yield [(t or "").lower().split() for t in batch[at:at + 256].to_pylist()]
+
+
+def train_round(texts: DataFrame, coder: tuple[list[str], int], network: Network) -> None:
+    """Train copies of the network on parts of the texts and add the mean of their changes."""
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast((coder, vars(network)))  # workers may lack this package
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder, before = Coder(*shared.value[0]), shared.value[1]["table"]
+        own = Network.of(shared.value[1])
+        for batch in batches:
+            for words in _words(batch[0]):
+                own.run_all(coder.stream(words), learn=True)
+        for at in range(0, len(own.table), BLOCK):
+            change = (own.table[at:at + BLOCK] - before[at:at + BLOCK]).astype(np.float16)
+            if change.any():
+                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([change.tobytes()])], ["at", "change"])
+
+    def average(rows: pd.DataFrame) -> pd.DataFrame:
+        total = changed = 0
+        for change in rows["change"]:
+            change = np.frombuffer(change, np.float16).reshape(-1, SIZE).astype(float)
+            total, changed = total + change, changed + change.any(axis=1, keepdims=True)
+        mean = (total / np.maximum(changed, 1)).astype(np.float32)
+        return pd.DataFrame({"at": rows["at"][:1], "change": [mean.tobytes()]})
+
+    # One task a core: every task sends back what it changed.
+    changes = texts.coalesce(context.defaultParallelism).mapInArrow(train, "at long, change binary")
+    for row in changes.groupBy("at").applyInPandas(average, "at long, change binary").toLocalIterator():
+        network.table[row.at:row.at + BLOCK] += np.frombuffer(row.change, np.float32).reshape(-1, SIZE)
+    shared.destroy()
 
 
 @dataclass
 class WindowModel:
     vocabulary: list[str]
-    within_class: np.ndarray   # log share of each vocabulary word in its class, 0 for the others
+    group_counts: np.ndarray   # occurrences of the rarer words of each group
     counts: DataFrame          # (word, n) of all words
-    by_length: list[float]     # how many words outside the vocabulary have each length
-    by_neighbours: np.ndarray  # log-probability, [before, after, class]
+    network: Network
 
 
-def fit(texts: DataFrame, text_col: str = "text") -> WindowModel:
-    """Count words and windows of all texts and train the network on them."""
+def fit(texts: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> WindowModel:
+    """Count the words of all texts and train the network on them."""
     counts = materialize(word_counts(texts, text_col), texts.sparkSession, "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
-    vocabulary = top["word"].tolist()
-    classes = Coder(vocabulary).classes
-    n = top["n"].to_numpy(float)
-    by_length = np.zeros(UNKNOWN)
-    for row in counts.groupBy(F.least(F.length("word"), F.lit(UNKNOWN)).alias("length")).agg(F.sum("n").alias("n")).collect():
-        by_length[row.length - 1] = row.n
-    by_length -= np.bincount([min(len(w), UNKNOWN) - 1 for w in vocabulary], n, UNKNOWN)
-    within = np.r_[np.log(n / np.bincount(classes[:len(n)], n, CLASSES)[classes[:len(n)]]), np.zeros(UNKNOWN)]
-    network = train_network(window_counts(texts, vocabulary, text_col))
-    return WindowModel(vocabulary, within, counts, by_length.tolist(), network)
+    frequent = counts.where(F.col("n") >= LEAST).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    vocabulary = frequent["word"].tolist()
+    group_counts = np.zeros(len(vocabulary) // 4 + 64)
+    for row in counts.where(F.col("n") < LEAST).groupBy(_group(len(group_counts)).alias("g")).agg(F.sum("n").alias("n")).collect():
+        group_counts[row.g] = row.n
+    network = Network(np.r_[frequent["n"].to_numpy(float), np.maximum(group_counts, 0.5)])
+    for k in range(rounds):
+        part = texts.select(text_col).where(F.pmod(F.xxhash64(text_col), F.lit(rounds)) == k)
+        train_round(part, (vocabulary, len(group_counts)), network)
+    return WindowModel(vocabulary, group_counts, counts, network)
+
+
+def _group(groups: int):
+    return (F.crc32(F.right("word", F.lit(ENDING)).cast("binary")) % groups).cast("int")
 
 
 def pseudo_likelihood(texts: DataFrame, model: WindowModel, text_col: str = "text") -> DataFrame:
     """The other columns of ``texts`` with ``n_words`` and ``log_likelihood`` of each text."""
-    vocabulary, within, by_neighbours = model.vocabulary, model.within_class, model.by_neighbours
+    spark = texts.sparkSession
+    shared: Broadcast = spark.sparkContext.broadcast((model.vocabulary, model.group_counts, vars(model.network)))
 
-    @F.arrow_udf("struct<n_words: long, log_likelihood: double, others: array<string>>")
+    @F.arrow_udf("struct<n_words: long, log_likelihood: double, rare: array<string>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder, table = Coder(vocabulary), by_neighbours.ravel()
+        vocabulary, group_counts, state = shared.value
+        network = Network.of(state)
+        coder, log_total = Coder(vocabulary, len(group_counts)), np.log(np.maximum(group_counts, 1))
         for batch in batches:
-            rows = batch.to_pylist()
-            coded = [coder.codes(t) for t in rows]
-            sums = [float(table[coder.windows(c)].sum(dtype=float) + within[c].sum()) for c in coded]
-            others = [[w for w in (t or "").lower().split() if w not in coder.vocabulary] for t in rows]
+            lengths, sums, rare = [], [], []
+            for texts in _words(batch):
+                stream = coder.stream(texts)
+                found = network.run_all(stream)
+                inner = stream[WINDOW:-WINDOW]
+                of_group = inner >= len(vocabulary)
+                found[of_group] -= log_total[inner[of_group] - len(vocabulary)]
+                ends = np.cumsum([len(words) + WINDOW for words in texts])
+                lengths += map(len, texts)
+                sums += [float(found[end - WINDOW - len(words):end - WINDOW].sum()) for words, end in zip(texts, ends)]
+                rare += [[w for w in words if w not in coder.vocabulary] for words in texts]
             yield pa.StructArray.from_arrays(
-                [pa.array([len(c) for c in coded], pa.int64()), pa.array(sums, pa.float64()),
-                 pa.array(others, pa.list_(pa.string()))], ["n_words", "log_likelihood", "others"])
+                [pa.array(lengths, pa.int64()), pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.string()))],
+                ["n_words", "log_likelihood", "rare"])
 
     kept = [c for c in texts.columns if c != text_col]
     scored = materialize(texts.select(F.struct(*kept, F.lit(0).alias("_")).alias("kept"), score(F.col(text_col)).alias("s"),
-                                      F.monotonically_increasing_id().alias("row")), texts.sparkSession, "text-scores")
-    of_length = F.element_at(F.array(*map(F.lit, model.by_length)), F.least(F.length("word"), F.lit(UNKNOWN)))
-    shares = scored.select("row", F.explode("s.others").alias("word")).join(model.counts, "word", "left").groupBy("row").agg(
-        F.sum(F.log(F.coalesce("n", F.lit(1)) / F.greatest(of_length, F.lit(1.0)))).alias("share"))
-    return scored.join(shares, "row", "left").select(*[F.col("kept")[c].alias(c) for c in kept], "s.n_words", (
-        F.col("s.log_likelihood") + F.coalesce("share", F.lit(0.0))).alias("log_likelihood"))
+                                      F.monotonically_increasing_id().alias("row")), spark, "text-scores")
+    # A word's share of its group is n / total; the totals are in the scores already.
+    own = scored.select("row", F.explode("s.rare").alias("word")).join(model.counts, "word").groupBy("row").agg(
+        F.sum(F.log("n")).alias("own"))
+    return scored.join(own, "row", "left").select(*[F.col("kept")[c].alias(c) for c in kept], "s.n_words", (
+        F.col("s.log_likelihood") + F.coalesce("own", F.lit(0.0))).alias("log_likelihood"))

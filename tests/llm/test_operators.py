@@ -200,6 +200,34 @@ def test_rare_junk_words_are_less_likely_than_prose(spark):
     assert max(v for k, v in means.items() if k >= 1000) < min(v for k, v in means.items() if k < 1000)
 
 
+def test_exchanged_content_words_are_noticed(spark):
+    rnd = random.Random(8)
+    pairs = [(f"left{i}", f"right{i}") for i in range(200)]  # all words are equally frequent
+
+    def texts(n, start=0):
+        return [(start + i, " ".join(f"{a} the {b}" for a, b in rnd.choices(pairs, k=100))) for i in range(n)]
+
+    corpus, held_out = spark.createDataFrame(texts(1500), "id int, text string").coalesce(2), texts(20)
+    exchanged = []
+    for i, text in held_out:
+        words = text.split()
+        words[2::3] = rnd.sample(words[2::3], 100)
+        exchanged.append((100 + i, " ".join(words)))
+    both = spark.createDataFrame(held_out + exchanged, "id int, text string")
+    trained, unigram = ({r.id: r.log_likelihood / r.n_words for r in lm_scoring.pseudo_likelihood(both, model).collect()}
+                        for model in (lm_scoring.fit(corpus), lm_scoring.fit(corpus, rounds=0)))
+    assert all(trained[i] > unigram[i] + 0.5 and trained[i] > trained[100 + i] + 0.5 for i in range(20))
+    assert all(abs(unigram[i] - unigram[100 + i]) < 1e-3 for i in range(20))
+
+
+def test_word_probabilities_sum_to_one():
+    network = lm_scoring.Network(np.random.default_rng(1).integers(1, 1000, 300).astype(float))
+    network.table += np.random.default_rng(2).normal(0, 0.3, network.table.shape).astype(np.float32)
+    window = [5, 299, -1, 7, 0, 8, 8, -1, 250]
+    found = [network.run(np.array([*window[:4], i, *window[5:]], np.int32))[0] for i in range(300)]
+    assert abs(np.exp(found).sum() - 1) < 1e-4
+
+
 def test_main_text_of_held_out_layouts(spark):
     words = "river stone garden window letter morning".split()
     rnd = random.Random(2)
