@@ -21,8 +21,9 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def harmless(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Fitted on all labelled documents: those that earlier stages reject are examples too."""
     labels = table(spark, data_dir, "labels").where(~held_out("doc_id"))
-    return toxicity.drop_toxic(docs, toxicity.fit(docs, labels))
+    return toxicity.drop_toxic(docs, toxicity.fit(table(spark, data_dir, "documents"), labels))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

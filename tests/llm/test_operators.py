@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from basketflow.llm import (bpe, lm_scoring, main_text, packing, quality_rules, resharding, simhash,
                             threshold_search, toxicity, warc)
 
@@ -136,6 +137,19 @@ def test_toxicity_on_held_out_texts(spark, docs):
     assert docs.select(toxicity.toxicity(F.col("text"), nothing)).first()[0] == 0.5
 
 
+def test_pipeline_learns_toxicity_from_rejected_documents(spark, tmp_path):
+    rnd = random.Random(4)
+    made = [(i, " ".join(rnd.choices("alpha beta gamma delta omega".split(), k=40) + ["vilest"] * (i % 5 == 0)), int(i % 5 == 0))
+            for i in range(400)]
+    table = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    table.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    table.where("doc_id < 300").select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    # No labelled toxic document is left when the stage begins.
+    left = table.where("doc_id >= 300 or toxic = 0").select("doc_id", "text")
+    kept = {r.doc_id for r in corpus_pipeline.harmless(spark, left, str(tmp_path)).collect()}
+    assert kept == {i for i, _, toxic in made if not toxic}
+
+
 def test_top_k_equals_full_scan(spark):
     rng = np.random.default_rng(4)
     made = [(i, [float(x) for x in rng.integers(-9, 9, 6)]) for i in range(300)]
