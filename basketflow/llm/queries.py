@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from basketflow.llm import (
     bpe,
+    collocations,
+    filter_audit,
     lm_scoring,
     main_text,
     packing,
     quality_rules,
     resharding,
+    signature_join,
     simhash,
     threshold_search,
     toxicity,
@@ -113,3 +116,23 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages")
     texts = pages.select("page_id", "url", main_text.main_text(F.col("html"), main_text.fit(pages)).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order, and the labelled documents they cost."""
+    failures = filter_audit.text_failures(table(spark, data_dir, "documents"))
+    flags = filter_audit.with_marks(failures, table(spark, data_dir, "labels"), "doc_id",
+                                    [F.col("quality") == 1, F.col("toxic") == 1])
+    report = filter_audit.order_report(filter_audit.removals(flags, 5, 2), "ABCDE")
+    return report.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails",
+                         F.col("marked")[0].alias("good_lost"), F.col("marked")[1].alias("toxic_lost"), "shapley")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return signature_join.similar_groups(table(spark, data_dir, "documents"))
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
