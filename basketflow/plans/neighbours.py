@@ -73,6 +73,12 @@ def stored_or_trained_neighbors(ctx: MatrixContext, kind: str, k: int = nbr.DEFA
     return train_neighbors(ctx, kind, k, weighted)
 
 
+def stored_neighbors_path(ctx: MatrixContext, kind: str) -> str:
+    """Folder of the ``kind`` neighbour table of this matrix, trained first when none is stored."""
+    stored_or_trained_neighbors(ctx, kind)
+    return f"{load_model(ctx.spark, ctx.model_folder(kind), kind).path}/neighbors"
+
+
 # -- weights ---------------------------------------------------------------
 
 def bm25_client_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ anything.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketflow.operators.status import RUN_STATUS_ORDER, TERMINAL
 from basketflow.sources.tables import SCHEMAS
+from basketflow.streaming.written import read_written, write_batch
 
 LATENESS = "72 hours"
 PROGRESS = "max_ts timestamp, batch_id long"
@@ -66,25 +66,11 @@ def merged(states: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes"), F.max("last_ts").alias("last_ts"))
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """The table written so far; empty before the first batch has written it."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def _write(rows: DataFrame, path: str, batch_id: int, *parts: str) -> None:
-    rows.write.mode("overwrite").partitionBy(*parts).parquet(f"{path}/batch_id={batch_id}")
-
-
 def _open_states(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
     """Executions that may still change, as the last complete batch (before a given one) left them."""
-    done = _read(spark, f"{out_dir}/progress", PROGRESS)
+    done = read_written(spark, f"{out_dir}/progress", PROGRESS)
     last = (done if before is None else done.where(F.col("batch_id") < before)).agg(F.max("batch_id")).first()[0]
-    return _read(spark, f"{out_dir}/status", STATE).where(~F.col("closed") & (F.col("batch_id") == F.lit(last)))
+    return read_written(spark, f"{out_dir}/status", STATE).where(~F.col("closed") & (F.col("batch_id") == F.lit(last)))
 
 
 def _older(ts: Column, latest: Column) -> Column:
@@ -94,18 +80,18 @@ def _older(ts: Column, latest: Column) -> Column:
 def merge_batch(events: DataFrame, batch_id: int, out_dir: str) -> None:
     """Bring the tables below ``out_dir`` up to date with one micro-batch."""
     spark = events.sparkSession
-    seen = _read(spark, f"{out_dir}/progress", PROGRESS).where(F.col("batch_id") < batch_id).agg(
+    seen = read_written(spark, f"{out_dir}/progress", PROGRESS).where(F.col("batch_id") < batch_id).agg(
         F.max("max_ts").alias("_seen"))
     events = events.persist()
     marked = events.crossJoin(F.broadcast(seen))  # one row
     late = _older(F.col("ts"), F.col("_seen"))
-    _write(marked.where(late).drop("_seen"), f"{out_dir}/late_events", batch_id)
+    write_batch(marked.where(late).drop("_seen"), f"{out_dir}/late_events", batch_id)
     latest = events.agg(F.max("ts").alias("ts")).crossJoin(seen).select(F.greatest("ts", "_seen").alias("max_ts"))
     states = merged(_open_states(spark, out_dir, batch_id).drop("batch_id", "closed").unionByName(
         event_state(marked.where(~late)))).crossJoin(F.broadcast(latest))
     closed = F.col("ended_at").isNotNull() & _older(F.col("last_ts"), F.col("max_ts"))
-    _write(states.withColumn("closed", closed).drop("max_ts"), f"{out_dir}/status", batch_id, "closed")
-    _write(latest, f"{out_dir}/progress", batch_id)
+    write_batch(states.withColumn("closed", closed).drop("max_ts"), f"{out_dir}/status", batch_id, "closed")
+    write_batch(latest, f"{out_dir}/progress", batch_id)
     events.unpersist()
 
 
@@ -123,7 +109,7 @@ def start_status_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 def current_status(spark: SparkSession, out_dir: str) -> DataFrame:
     """The status table: one record per execution."""
-    closed = _read(spark, f"{out_dir}/status", STATE).where("closed")
+    closed = read_written(spark, f"{out_dir}/status", STATE).where("closed")
     # An execution that went on after it was closed is in both parts.
     states = merged(closed.unionByName(_open_states(spark, out_dir)))
     return states.select("execution_id", "workflow_id", "run.status", "started_at", "ended_at", "failure.error",
@@ -132,4 +118,4 @@ def current_status(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def late_events(spark: SparkSession, out_dir: str) -> DataFrame:
     """Events that came too late to be merged."""
-    return _read(spark, f"{out_dir}/late_events", LATE)
+    return read_written(spark, f"{out_dir}/late_events", LATE)
