@@ -19,7 +19,7 @@ from basketflow.operators.interactions import CLEAN_INTERACTIONS_SQL
 from basketflow.plans.context import MatrixContext, literal_ids, matrix_context, matrix_fingerprint
 from basketflow.sources.export import export, read_csv
 from basketflow.sources.model_store import load_model, read_model_folder, save_model
-from basketflow.sources.warehouse import materialize, scratch_path
+from basketflow.sources.warehouse import publish, result_path
 
 WEIGHTINGS = {
     "cosine": wt.cosine_product_norms,
@@ -134,7 +134,7 @@ def _new_items(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 def new_items_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unbought products per client through the cosine neighbour model, written
     as the recommendation table."""
-    return materialize(_new_items(spark, data_dir, "cosine"), spark, "recommendations")
+    return publish(_new_items(spark, data_dir, "cosine"), spark, data_dir, "new_items_cosine", "recommendations")
 
 
 def new_items_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,7 +276,7 @@ def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cosine new-item answers of all clients as CSV and JSON lines and
     return the rows read back from the CSV with the declared schema."""
     out = new_items_cosine(spark, data_dir)
-    csv_path, _ = export(out, scratch_path(spark, "export-recommendations"))
+    csv_path, _ = export(out, result_path(spark, data_dir, "export_recommendations"))
     return read_csv(spark, csv_path, RECOMMENDATION_SCHEMA)
 
 

@@ -18,20 +18,21 @@ from basketflow.operators import factors as fx
 from basketflow.operators import features as ft
 from basketflow.operators import recommend as rec
 from basketflow.operators import regression as rg
-from basketflow.operators.neighbors import similar_from_neighbors
+from basketflow.operators.neighbors import DEFAULT_K, similar_from_neighbors
 from basketflow.operators.requests import (answer_factor_requests, answer_neighbor_requests,
                                            answer_regressor_requests, answer_similar_from_lists,
                                            answer_similar_requests, exclusion_pairs, per_request_top,
                                            request_problems, with_size)
 from basketflow.operators.weights import bm25_client_weights
-from basketflow.plans.context import MatrixContext, matrix_context, rows_fingerprint
-from basketflow.plans.factors import TRAINERS, stored_or_trained_factors, train_factor_model
+from basketflow.plans.context import MatrixContext, matrix_context, matrix_fingerprint, rows_fingerprint
+from basketflow.plans.evaluation import model_holdout_metrics
+from basketflow.plans.factors import FACTOR_PARAMS, TRAINERS, stored_or_trained_factors, train_factor_model
 from basketflow.operators.interactions import CLEAN_INTERACTIONS_SQL
 from basketflow.plans.neighbours import (NEIGHBORS_COSINE_SQL, POSITIVE_SQL, WEIGHTINGS,
                                         stored_or_trained_neighbors, train_neighbors)
 from basketflow.sources.model_store import load_model, save_model
 from basketflow.sources.tables import read_table
-from basketflow.sources.warehouse import scratch_path
+from basketflow.sources.warehouse import publish, result_path
 
 DEFAULT_RECOMMENDER = "als"
 DEFAULT_REGRESSOR = "gbr"
@@ -96,9 +97,7 @@ def repurchase_for_all_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten products per client from the stored regressor (trained if absent),
     written as the ranking table."""
     out = _ranked(matrix_context(spark, data_dir), DEFAULT_REGRESSOR, fresh=False)
-    path = scratch_path(spark, "repurchase-ranking")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.schema(out.schema).parquet(path)
+    return publish(out, spark, data_dir, "repurchase_for_all_clients", "ranking")
 
 
 def predict_quantities(spark: SparkSession, data_dir: str, pairs: DataFrame | None = None) -> DataFrame:
@@ -127,10 +126,18 @@ def train_recommender(ctx: MatrixContext, model_type: str, use_weighted: bool) -
     return ctx.model_folder(f"{model_type}_weighted" if use_weighted else model_type)
 
 
-def default_recommender(ctx: MatrixContext) -> tuple[str, DataFrame, DataFrame]:
+def default_recommender(ctx: MatrixContext, model_dir: str | None = None) -> tuple[str, DataFrame, DataFrame]:
     """The recommender that was trained last, ALS if none was: its type, its factors
     or neighbour lists, and the ratings that its neighbour lists are weighted with.
-    It is trained again only if the purchases have changed."""
+    It is trained again only if the purchases have changed.
+
+    With ``model_dir``, the model that ``publish_best_recommender`` stored there; it
+    is never trained again here."""
+    if model_dir is not None:
+        stored = load_model(ctx.spark, model_dir, None)
+        if stored is None:
+            raise FileNotFoundError(f"no published recommender in {model_dir}")
+        return stored.model_type, stored.tables["factors" if stored.model_type in TRAINERS else "neighbors"], ctx.ratings
     choice = load_model(ctx.spark, ctx.model_folder("default_recommender"), "default")
     params = choice.params if choice else {"model_type": DEFAULT_RECOMMENDER, "use_weighted": False}
     kind, weighted = params["model_type"], params["use_weighted"]
@@ -158,15 +165,45 @@ def train_models(spark: SparkSession, data_dir: str, model_type: str = DEFAULT_R
                         F.lit(reg_path).alias("repurchase_path"))
 
 
-def new_items_for_all_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unbought products for every client from the stored default model,
-    trained first when none is stored.  Writes the recommendation table and the
+def _new_items(ctx: MatrixContext, kind: str, model: DataFrame, ratings: DataFrame) -> DataFrame:
+    if kind in TRAINERS:
+        return fx.factor_recommendations(model, ctx.bought, ctx.tables.products)
+    return rec.new_items(ratings, model, ctx.bought, ctx.tables.products)
+
+
+def publish_best_recommender(spark: SparkSession, data_dir: str, model_type: str | None = None,
+                             model_dir: str | None = None) -> DataFrame:
+    """Store the recommender that predicts held-out purchases best, trained on all of
+    them, and publish its ten unbought products for every client.
+
+    ``model_type`` takes the place of the choice by recall.  The model goes to
+    ``model_dir``, by default a folder apart from the model that ``train_models``
+    stores; an earlier one there answers until the new one is complete.  Given the same
+    ``model_dir``, the other serving jobs answer from it.  The metrics of the choice are
+    kept as the job's table ``metrics``."""
+    if model_type is not None and model_type not in RECOMMENDERS:
+        raise ValueError(f"unknown model_type '{model_type}'; known: {RECOMMENDERS}")
+    ctx = matrix_context(spark, data_dir)
+    if model_type is None:
+        metrics = publish(model_holdout_metrics(spark, data_dir), spark, data_dir, "publish_best_recommender", "metrics")
+        model_type = metrics.orderBy(F.desc("recall_at_10"), "model").first().model
+    if model_type in TRAINERS:
+        tables, params = {"factors": stored_or_trained_factors(ctx, model_type)}, FACTOR_PARAMS[model_type]
+    else:
+        tables, params = {"neighbors": stored_or_trained_neighbors(ctx, model_type)}, {"K": DEFAULT_K}
+    model_dir = model_dir or ctx.model_folder("published_recommender")
+    save_model(spark, model_dir, model_type, tables, params=params, fingerprint=matrix_fingerprint(ctx))
+    answers = _new_items(ctx, *default_recommender(ctx, model_dir)).select(F.lit(model_type).alias("model_type"), "*")
+    return publish(answers, spark, data_dir, "publish_best_recommender", "recommendations")
+
+
+def new_items_for_all_clients(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Ten unbought products for every client from the stored default model (or the
+    one published in ``model_dir``), trained first when none is stored.  Writes the recommendation table and the
     list of matrix clients that received no recommendation."""
     ctx = matrix_context(spark, data_dir)
-    kind, model, ratings = default_recommender(ctx)
-    out = (fx.factor_recommendations(model, ctx.bought, ctx.tables.products) if kind in TRAINERS
-           else rec.new_items(ratings, model, ctx.bought, ctx.tables.products))
-    base = scratch_path(spark, "new-items")
+    out = _new_items(ctx, *default_recommender(ctx, model_dir))
+    base = result_path(spark, data_dir, "new_items_for_all_clients")
     out.write.mode("overwrite").parquet(f"{base}/recommendations")
     written = spark.read.schema(out.schema).parquet(f"{base}/recommendations")
     (ctx.positive.select("client_id").distinct()
@@ -175,15 +212,13 @@ def new_items_for_all_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
-def similar_products_for_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_products_for_all(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Ten most similar other products for every matrix product under the stored
-    default model, written as a table."""
+    default model (or the one published in ``model_dir``), written as a table."""
     ctx = matrix_context(spark, data_dir)
-    kind, model, _ = default_recommender(ctx)
+    kind, model, _ = default_recommender(ctx, model_dir)
     out = (fx.similar_by_factors if kind in TRAINERS else similar_from_neighbors)(model, ctx.tables.products)
-    path = scratch_path(spark, "similar-products")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.schema(out.schema).parquet(path)
+    return publish(out, spark, data_dir, "similar_products_for_all", "products")
 
 
 # -- request queue -----------------------------------------------------------
@@ -195,18 +230,18 @@ def unknown_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
                             ctx.interactions)
 
 
-def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_requests(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Answer the whole request queue with the stored models: new items and similar
-    products (recommender) and repurchase (regressor); exclusion lists apply before
+    products (recommender, or the one published in ``model_dir``) and repurchase (regressor); exclusion lists apply before
     the cut.  Rejected requests are written with reasons."""
     ctx = matrix_context(spark, data_dir)
     requests = read_table(spark, data_dir, "rec_requests")
     problems = request_problems(requests, ctx.positive, ctx.interactions)
-    base = scratch_path(spark, "answers")
+    base = result_path(spark, data_dir, "answer_requests")
     problems.write.mode("overwrite").parquet(f"{base}/rejected")
     rejected = spark.read.schema(problems.schema).parquet(f"{base}/rejected")
     good = with_size(requests.join(rejected.select("request_id").distinct(), "request_id", "left_anti"))
-    kind, recommender, ratings = default_recommender(ctx)
+    kind, recommender, ratings = default_recommender(ctx, model_dir)
     model, cf, pf = stored_or_trained_regressor(ctx, DEFAULT_REGRESSOR)
     excluded = exclusion_pairs(good)
     new, similar = good.where(F.col("kind") == "new_item"), good.where(F.col("kind") == "similar")

@@ -9,7 +9,7 @@ from basketflow.operators import merging as merge
 from basketflow.operators import status as st
 from basketflow.operators.processors import run_chain
 from basketflow.sources.tables import read_table
-from basketflow.sources.warehouse import scratch_path
+from basketflow.sources.warehouse import result_path
 
 
 def _defs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def load_workflow_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes are written beside them, as ``unreadable``."""
     defs = _defs(spark, data_dir)
     nodes, edges = gr.flatten_definitions(defs)
-    base = scratch_path(spark, "workflow-tables")
+    base = result_path(spark, data_dir, "load_workflow_definitions")
     defs.where("nodes IS NULL").write.mode("overwrite").parquet(f"{base}/unreadable")
     nodes.write.mode("overwrite").parquet(f"{base}/nodes")
     edges.write.mode("overwrite").parquet(f"{base}/edges")
@@ -83,7 +83,7 @@ def validate_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every problem of every stored definition; the per-workflow valid flag table
     is written to the work folder beside it."""
     defs = _defs(spark, data_dir)
-    base = scratch_path(spark, "workflow-validation")
+    base = result_path(spark, data_dir, "validate_workflows")
     problems = gr.validate_workflows(defs, _catalog(spark, data_dir))
     problems.write.mode("overwrite").parquet(f"{base}/problems")
     written = spark.read.schema(problems.schema).parquet(f"{base}/problems")

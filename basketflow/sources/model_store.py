@@ -66,13 +66,13 @@ def save_model(spark: SparkSession, folder: str, model_type: str, tables: dict[s
     return version
 
 
-def read_model_folder(spark: SparkSession, version: str, expected_type: str,
+def read_model_folder(spark: SparkSession, version: str, expected_type: str | None,
                       schemas: dict[str, T.StructType] | None = None) -> StoredModel:
-    """Read one model version; fail when its metadata names another model type."""
+    """Read one model version; fail when its metadata names another model type (None: any will do)."""
     meta = spark.read.schema(METADATA_SCHEMA).parquet(f"{version}/metadata").first()
     if meta is None:
         raise FileNotFoundError(f"no metadata in {version}")
-    if meta.model_type != expected_type:
+    if expected_type is not None and meta.model_type != expected_type:
         raise ModelTypeError(
             f"model at {version} is '{meta.model_type}', not '{expected_type}'")
     schemas = schemas or {}
@@ -84,7 +84,7 @@ def read_model_folder(spark: SparkSession, version: str, expected_type: str,
                        meta.fingerprint, tables)
 
 
-def load_model(spark: SparkSession, folder: str, expected_type: str,
+def load_model(spark: SparkSession, folder: str, expected_type: str | None,
                schemas: dict[str, T.StructType] | None = None) -> StoredModel | None:
     """The current model stored below ``folder``, or None when there is none."""
     try:

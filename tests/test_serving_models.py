@@ -1,13 +1,15 @@
 """Stored models: the recommender that was trained last answers."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketflow.operators import regression as rg
-from basketflow.plans import serving
+from basketflow.plans import evaluation, serving
 from basketflow.plans.context import matrix_context
-from basketflow.plans.neighbours import new_items_cosine, similar_items_cosine
+from basketflow.plans.neighbours import new_items_bm25, new_items_cosine, new_items_tfidf, similar_items_cosine
 from basketflow.sources.connectors import bind
-from basketflow.sources.model_store import load_model
+from basketflow.sources.model_store import load_model, save_model
+from basketflow.sources.warehouse import latest_result
 
 
 def rows(df):
@@ -31,6 +33,33 @@ def test_stored_model_is_found_by_a_later_session(spark, sf0001):
     assert load_model(spark, later.model_folder("cosine"), "cosine").path == before
 
 
+def test_best_recommender_is_published_and_answers_without_training(spark, sf0001, tmp_path, monkeypatch):
+    models = ("bm25", "cosine", "tfidf")
+    metrics = evaluation.model_holdout_metrics(spark, sf0001, models)
+    monkeypatch.setattr(serving, "model_holdout_metrics", lambda *args: metrics)
+    best = min(metrics.collect(), key=lambda r: (-r.recall_at_10, r.model)).model
+    folder = str(tmp_path / "published")
+    published = rows(serving.publish_best_recommender(spark, sf0001, model_dir=folder))
+    assert {r[0] for r in published} == {best}
+    expected = {"bm25": new_items_bm25, "cosine": new_items_cosine, "tfidf": new_items_tfidf}[best](spark, sf0001)
+    assert [r[1:] for r in published] == rows(expected)
+    assert rows(latest_result(spark, sf0001, "publish_best_recommender", "metrics")) == rows(metrics)
+
+    def untrained(*args, **kwargs):
+        raise AssertionError("trained again")
+
+    for name in ("stored_or_trained_factors", "stored_or_trained_neighbors"):
+        monkeypatch.setattr(serving, name, untrained)
+    later = spark.newSession()
+    assert rows(serving.new_items_for_all_clients(later, sf0001, folder)) == [r[1:] for r in published]
+    # A model that fails while it is stored leaves the earlier one in place.
+    with pytest.raises(AssertionError):
+        save_model(spark, folder, "als", {}, writers={"factors": untrained})
+    assert serving.default_recommender(matrix_context(later, sf0001), folder)[0] == best
+    with pytest.raises(ValueError, match="als.*tfidf"):
+        serving.publish_best_recommender(spark, sf0001, "svd")
+
+
 def test_fingerprint_sees_exchanged_products(spark):
     from basketflow.plans.context import rows_fingerprint
     a = spark.createDataFrame([(1, 10, 2.0), (2, 20, 2.0)], "c long, p long, r double")
