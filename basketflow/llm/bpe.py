@@ -8,7 +8,7 @@ punctuation that are merged each on its own, so every distinct word is encoded
 once per task and looked up afterwards.  Texts with characters whose lower
 case or class depends on context go through the tokenizer whole.
 
-*Long texts* are encoded as a tree: leaves of equal length are encoded in one
+*Long texts* (over ``leaf_chars``) are encoded as a tree: leaves of equal length are encoded in one
 parallel batch, then neighbours are concatenated.  A leaf's ids are wrong only
 near a cut, so the text around the cut is encoded again in a window that grows
 until its first and last tokens repeat what both sides already hold.
@@ -26,15 +26,15 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-LEAF_CHARS = 65_536        # longer texts are encoded in leaves of this length
+LEAF_CHARS = 32_768        # longer texts are encoded in leaves of this length
 CACHED_WORDS = 800_000     # distinct words remembered by a task before it starts afresh
+LONGEST_CACHED = 64        # characters of a word that is remembered
 AGREE = 3                  # equal tokens that end a window on each side
 
 # Separators that only some libraries count as white space, and characters
@@ -81,6 +81,8 @@ class TextEncoder:
         if len(self.words) > CACHED_WORDS:
             self.words, self.pieces = {}, {}
         words, known = text.lower().split(), self.words
+        if max(map(len, words), default=0) > LONGEST_CACHED:
+            return array("I", self._whole(text)).tobytes()
         for word in set(words).difference(known):
             if word.isalpha():
                 known[word] = self._piece(word)
@@ -157,25 +159,26 @@ def token_ids(text: Column, tokenizer_file: str, leaf_chars: int = LEAF_CHARS) -
     return encode(text)
 
 
+class TextDecoder:
+    """Texts of lists of ids, special tokens included, as ``Tokenizer.decode`` gives them."""
+
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.names = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
+
+    def decode(self, ids: list[int]) -> str:
+        if self.tokenizer.decoder is not None:
+            return self.tokenizer.decode(ids, skip_special_tokens=False)
+        return " ".join(map(self.names.__getitem__, ids))  # without a decoder step the tokens are joined by spaces
+
+
 def decoded_text(ids: Column, tokenizer_file: str) -> Column:
-    """Text of each list of ids, special tokens included, as ``Tokenizer.decode`` gives it."""
+    """Text of each list of ids."""
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        names = np.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], object)
+        decoder = TextDecoder(tokenizer_file)
         for lists in batches:
-            rows = lists.to_pylist() if tokenizer.decoder is not None else None
-            if rows is not None:
-                out = tokenizer.decode_batch([r or [] for r in rows], skip_special_tokens=False)
-            else:  # without a decoder step the tokens are joined by spaces
-                tokens = names[lists.flatten().to_numpy(zero_copy_only=False)].tolist()
-                sizes = np.cumsum([0] + [n or 0 for n in _lengths(lists)]).tolist()
-                out = [" ".join(tokens[a:b]) for a, b in zip(sizes, sizes[1:])]
-            yield pa.array(out, pa.string())
+            yield pa.array([decoder.decode(row.as_py() or []) for row in lists], pa.string())
 
     return decode(ids)
-
-
-def _lengths(lists: pa.Array) -> list[int | None]:
-    return pc.list_value_length(lists).to_pylist()

@@ -33,6 +33,7 @@ from basketflow.sources.warehouse import materialize
 
 CAPACITY = 4096
 END_ID = 1
+TREE_CHARS = 65_536    # texts up to this length are encoded by cached words, which is quickest
 
 Pattern = tuple[tuple[int, ...], int]  # lengths in one sequence, number of such sequences
 
@@ -140,7 +141,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     """Texts as ids with an end token, cut only where longer than ``capacity``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = TextEncoder(tokenizer_file, TREE_CHARS)
         end = END_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []
