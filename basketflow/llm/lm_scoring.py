@@ -14,11 +14,14 @@ yes-or-no decisions lead down a Huffman tree to the word, so probabilities sum t
 over all words at a cost that follows a word's code length.  Before training, the
 decisions have the odds of the corpus: the network starts as a unigram model.
 
-*Training.*  Each task trains a copy on its part of the texts; Spark averages the
-changes, ``ROUNDS`` times in one pass over the corpus.  The model has to fit into a
-Python worker.
-
-Null and empty texts have no words: their sum is 0 and their mean null.
+*Training.*  The texts are dealt by their hash into parts of about ``PART_WORDS`` words.
+A copy of the network is trained on each; Spark averages the changes, ``ROUNDS`` times
+in one pass over the corpus.  The result doesn't depend on the number of machines or
+cores.  The model has to fit into a Python worker.
+
+Null and empty texts have no words: their sum is 0 and their mean null.  Rows that repeat
+are counted and scored each time.  Columns of the input with the names of the results are
+replaced by them.
 """
 
 from __future__ import annotations
@@ -35,18 +38,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.llm.batches import runs, slices
 from basketflow.sources.warehouse import materialize
 
 LEAST = 20              # occurrences of a word with vectors of its own
 ENDING = 3              # characters by which rarer words are grouped
 WINDOW = 4              # words on each side
-SIZE = 32               # of a vector; the hidden layer's last unit is always 1
+SIZE = 16               # of a vector; the hidden layer's last unit is always 1
 ROUNDS = 3
 RATE = 0.1
-STEP_WORDS = 1024       # words between two updates
+PART_WORDS = 2_000_000  # that one copy of the network is trained on
+STEP_WORDS = 2048       # words between two updates
 DENSE = 128             # decisions nearest to the root, computed for all words at once
 BLOCK = 2048            # vectors that travel together
-HELD_WORDS = 500_000    # distinct words that a task counts or remembers at a time
+HELD_WORDS = 200_000    # distinct words that a task counts or remembers at a time
 
 
 def word_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
@@ -70,13 +75,12 @@ class Coder:
     """Numbers of words: their place in the vocabulary, then the groups of rarer words."""
 
     def __init__(self, vocabulary: list[str], groups: int):
-        self.vocabulary = {w: i for i, w in enumerate(vocabulary)}
-        self.groups = groups
-        self.known = dict(self.vocabulary)
+        self.vocabulary, self.groups = vocabulary, groups
+        self.known = {w: i for i, w in enumerate(vocabulary)}
 
     def codes(self, words: list[str]) -> np.ndarray:
         if len(self.known) > len(self.vocabulary) + HELD_WORDS:
-            self.known = dict(self.vocabulary)
+            self.known = {w: i for i, w in enumerate(self.vocabulary)}
         for word in set(words).difference(self.known):
             self.known[word] = len(self.vocabulary) + zlib.crc32(word[-ENDING:].encode()) % self.groups
         return np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))
@@ -138,10 +142,12 @@ class Network:
         self.table[self.decisions:, -1] = odds
 
     @classmethod
-    def of(cls, state: dict) -> Network:
-        """A network with the attributes of another and a table of its own."""
+    def of(cls, state: dict, learn: bool = False) -> Network:
+        """A network with the attributes of another; one that learns has a table of its own."""
         new = object.__new__(cls)
-        new.__dict__ |= state | {"table": state["table"].copy(), "squares": np.full(len(state["table"]), 1e-2, np.float32)}
+        new.__dict__ |= state
+        if learn:
+            new.table, new.squares = state["table"].copy(), np.full(len(state["table"]), 1e-2, np.float32)
         return new
 
     def _paths(self, codes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -222,21 +228,30 @@ def _words(batch: pa.Array) -> Iterator[list[list[str]]]:
         yield [(t or "").lower().split() for t in batch[at:at + 256].to_pylist()]
 
 
-def train_round(texts: DataFrame, coder: tuple[list[str], int], network: Network) -> None:
-    """Train copies of the network on parts of the texts and add the mean of their changes."""
+def train_round(texts: DataFrame, parts: int, coder: tuple[list[str], int], network: Network) -> None:
+    """Train a copy of the network on each part of ``texts`` (part, text) and add the mean of their changes."""
     context = texts.sparkSession.sparkContext
     shared = context.broadcast((coder, vars(network)))  # workers may lack this package
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, before = Coder(*shared.value[0]), shared.value[1]["table"]
-        own = Network.of(shared.value[1])
-        for batch in batches:
-            for words in _words(batch[0]):
-                own.run_all(coder.stream(words), learn=True)
-        for at in range(0, len(own.table), BLOCK):
-            change = (own.table[at:at + BLOCK] - before[at:at + BLOCK]).astype(np.float16)
-            if change.any():
-                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([change.tobytes()])], ["at", "change"])
+        coder, state = Coder(*shared.value[0]), shared.value[1]
+        own, part = None, None
+
+        def changes() -> Iterator[pa.RecordBatch]:
+            for at in range(0, len(own.table), BLOCK):
+                change = (own.table[at:at + BLOCK] - state["table"][at:at + BLOCK]).astype(np.float16)
+                if change.any():
+                    yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([change.tobytes()])], ["at", "change"])
+
+        for batch in slices(batches):
+            for rows in runs(iter([batch]), 1):
+                if own is None or rows["part"][0].as_py() != part:
+                    if own is not None:
+                        yield from changes()
+                    own, part = Network.of(state, learn=True), rows["part"][0].as_py()
+                own.run_all(coder.stream([(t.as_py() or "").lower().split() for t in rows["text"]]), learn=True)
+        if own is not None:
+            yield from changes()
 
     def average(rows: pd.DataFrame) -> pd.DataFrame:
         total = changed = 0
@@ -246,8 +261,8 @@ def train_round(texts: DataFrame, coder: tuple[list[str], int], network: Network
         mean = (total / np.maximum(changed, 1)).astype(np.float32)
         return pd.DataFrame({"at": rows["at"][:1], "change": [mean.tobytes()]})
 
-    # One task a core: every task sends back what it changed.
-    changes = texts.coalesce(context.defaultParallelism).mapInArrow(train, "at long, change binary")
+    changes = texts.repartition(parts, "part").sortWithinPartitions("part", F.xxhash64("text"), "text").mapInArrow(
+        train, "at long, change binary")
     for row in changes.groupBy("at").applyInPandas(average, "at long, change binary").toLocalIterator():
         network.table[row.at:row.at + BLOCK] += np.frombuffer(row.change, np.float32).reshape(-1, SIZE)
     shared.destroy()
@@ -270,9 +285,11 @@ def fit(texts: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> Windo
     for row in counts.where(F.col("n") < LEAST).groupBy(_group(len(group_counts)).alias("g")).agg(F.sum("n").alias("n")).collect():
         group_counts[row.g] = row.n
     network = Network(np.r_[frequent["n"].to_numpy(float), np.maximum(group_counts, 0.5)])
+    parts = max(1, round((frequent["n"].sum() + group_counts.sum()) / (rounds * PART_WORDS)))
+    dealt = texts.select(F.col(text_col).alias("text")).withColumn("part", F.pmod(F.xxhash64("text"), F.lit(parts * rounds)))
     for k in range(rounds):
-        part = texts.select(text_col).where(F.pmod(F.xxhash64(text_col), F.lit(rounds)) == k)
-        train_round(part, (vocabulary, len(group_counts)), network)
+        mine = dealt.where(F.col("part") % rounds == k).select("part", "text")
+        train_round(mine, parts, (vocabulary, len(group_counts)), network)
     return WindowModel(vocabulary, group_counts, counts, network)
 
 
@@ -301,12 +318,12 @@ def pseudo_likelihood(texts: DataFrame, model: WindowModel, text_col: str = "tex
                 ends = np.cumsum([len(words) + WINDOW for words in texts])
                 lengths += map(len, texts)
                 sums += [float(found[end - WINDOW - len(words):end - WINDOW].sum()) for words, end in zip(texts, ends)]
-                rare += [[w for w in words if w not in coder.vocabulary] for words in texts]
+                rare += [[w for w in words if coder.known[w] >= len(vocabulary)] for words in texts]
             yield pa.StructArray.from_arrays(
                 [pa.array(lengths, pa.int64()), pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.string()))],
                 ["n_words", "log_likelihood", "rare"])
 
-    kept = [c for c in texts.columns if c != text_col]
+    kept = [c for c in texts.columns if c not in (text_col, "n_words", "log_likelihood")]
     scored = materialize(texts.select(F.struct(*kept, F.lit(0).alias("_")).alias("kept"), score(F.col(text_col)).alias("s"),
                                       F.monotonically_increasing_id().alias("row")), spark, "text-scores")
     # A word's share of its group is n / total; the totals are in the scores already.
