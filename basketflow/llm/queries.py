@@ -7,7 +7,11 @@ table.  The tokenizer files lie in the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,12 +51,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and digest of the text they decode to."""
-    ids = table(spark, data_dir, "documents").select("doc_id", bpe.token_ids(F.col("text"), word_tokenizer()).alias("ids"))
-    both = ids.select("doc_id", "ids", bpe.decoded_text(F.col("ids"), word_tokenizer()).alias("decoded"))
-    return both.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    tokenizer_file = word_tokenizer()
+
+    @F.arrow_udf("struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = bpe.TextEncoder(tokenizer_file), bpe.TextDecoder(tokenizer_file)
+        for texts in batches:
+            rows = []
+            for text in texts:  # one at a time: ids and decoded text of a batch would take many times its size
+                ids = np.frombuffer(encoder.encode(text.as_py()), "<u4").tolist()
+                rows.append((len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+                             sha256(decoder.decode(ids).encode()).hexdigest()))
+            yield pa.StructArray.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
+                (pa.int64(), pa.string(), pa.string()))], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return table(spark, data_dir, "documents").select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +102,8 @@ def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best other rows by inner product of the scaled-down embeddings, for every twentieth row."""
-    rows = table(spark, data_dir, "embeddings").select("vec_id", F.transform(
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))  # NaN is above
+    rows = table(spark, data_dir, "embeddings").where(finite).select("vec_id", F.transform(
         "embedding", lambda x: F.floor(64 * x.cast("double")).cast("double")).alias("vector"))
     found = threshold_search.top_k(rows, F.col("vec_id") % 20 == 0, 20, "vec_id", "vector")
     return found.withColumnRenamed("id", "vec_id")
