@@ -42,6 +42,8 @@ BLOCKS = frozenset(
     "html body address article aside blockquote button center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol p pre section summary table tbody td tfoot "
     "th thead tr ul".split()) | HIDDEN
+# Tags that may come before the body; any other one, and text, ends an open head and begins a body.
+HEAD_TAGS = frozenset("html head body frameset title meta link base script style template noscript".split())
 # An opening tag on the left ends an open one on the right, unless one of the last group lies between.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
         "td": ("td th", "tr table"), "th": ("td th", "tr table")}
@@ -75,6 +77,8 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
             self._leave({"head"})
+        elif tag not in HEAD_TAGS:
+            self._begin_body()
         if tag in ENDS:
             self._leave(*[set(x.split()) for x in ENDS[tag]])
         elif tag in BLOCKS:
@@ -96,6 +100,11 @@ class Page(HTMLParser):
         if tag not in VOID:
             self.open.append((tag, block))
 
+    def _begin_body(self) -> None:
+        """Open the body that a page leaves out, unless something else is open."""
+        if self.open[-1][0] == "head" or self.tags[self.open[-1][1]] in ("#page", "html"):
+            self.handle_starttag("body", [])
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
@@ -103,6 +112,10 @@ class Page(HTMLParser):
         self._leave({tag})
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "title":
+            return
+        if not data.isspace():
+            self._begin_body()
         if not any(t in HIDDEN for t, _ in self.open):
             self.text.append((self.open[-1][1], data))
             self.links.append(any(t == "a" for t, _ in self.open))

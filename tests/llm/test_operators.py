@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
-from basketflow.llm import (bpe, lm_scoring, main_text, packing, quality_rules, resharding, simhash,
+from basketflow.llm import (bpe, lm_scoring, main_text, packing, quality_rules, queries, resharding, simhash,
                             threshold_search, toxicity, warc)
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -258,3 +258,29 @@ def test_main_text_of_held_out_layouts(spark):
         score = 1 / (1 + np.exp(-2 * model.trees.predict(composed.features(model.evidence))))
         right, total = right + int(((score > 0.5) == composed.labels()).sum()), total + len(score)
     assert right / total > 0.97
+
+
+def test_text_outside_of_elements_is_kept(spark):
+    pages = ["Hello <b>world</b>", "<b>One</b> two", "<html><head><title>T</title><p>First.<p>Second.", "<title>T</title>loose &amp; plain",
+             "<script>x()</script>after"]
+    table = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    found = table.select("page_id", main_text.main_text(F.col("html"), main_text.fit(table)).alias("t")).orderBy("page_id")
+    assert [r.t for r in found.collect()] == ["Hello world", "One two", "First.\n\nSecond.", "loose & plain", "after"]
+
+
+def test_vectors_with_odd_components_take_no_part(spark, tmp_path):
+    rows = [(i, [float(i % 7) / 8, 0.5]) for i in range(60)]
+    odd = [(100, None), (120, [None, 1.0]), (140, [float("nan"), 1.0]), (160, [float("inf"), 1.0]), (180, [float("-inf"), 1.0])]
+    spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.nearest_vectors(spark, str(tmp_path)).collect()
+    assert len(found) == 60 and {r.query_id for r in found} == {0, 20, 40} and max(r.vec_id for r in found) < 60
+
+
+def test_language_scores_do_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "PART_WORDS", 500)
+    rnd = random.Random(1)
+    made = [(i, " ".join(rnd.choice(["red fox runs fast", "old dog sleeps well"]) for _ in range(20)), i) for i in range(60)]
+    texts = spark.createDataFrame(made, "id long, text string, n_words int")
+    scores = [sorted(lm_scoring.pseudo_likelihood(t, lm_scoring.fit(t)).collect()) for t in (texts.repartition(7), texts.coalesce(1))]
+    assert [r.n_words for r in scores[0]] == [80] * 60
+    assert [r.log_likelihood for r in scores[0]] == pytest.approx([r.log_likelihood for r in scores[1]], rel=1e-9)
