@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import cloudpickle
 
 
 @dataclass
@@ -33,6 +35,30 @@ class TreeArrays:
         return total
 
 
+    def reach(self, rows: np.ndarray, columns: list[int]) -> np.ndarray:
+        """Which nodes each row can reach if only the features ``columns``, its own, are known."""
+        open_nodes = np.zeros((len(self.value), len(rows)), bool)
+        open_nodes[self.roots] = True
+        place = {f: k for k, f in enumerate(columns)}
+        for node in np.flatnonzero(self.left != np.arange(len(self.left))):  # parents come before children
+            below = above = open_nodes[node]
+            if self.feature[node] in place:
+                side = rows[:, place[self.feature[node]]] <= self.threshold[node]
+                below, above = below & side, above & ~side
+            open_nodes[self.left[node]], open_nodes[self.right[node]] = below, above
+        return open_nodes
+
+    def predict_pairs(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Predictions for every pair of two sets of rows, given what each can ``reach``
+        by its own features: of each tree, both together can reach just one leaf."""
+        total = np.zeros((a.shape[1], b.shape[1]))
+        leaf = self.left == np.arange(len(self.left))
+        for first, last, weight in zip(self.roots, [*self.roots[1:], len(leaf)], self.weights):
+            own = np.flatnonzero(leaf[first:last]) + first
+            total += weight * ((a[own] * self.value[own, None]).T @ b[own].astype(float))
+        return total
+
+
 def tree_arrays(model) -> TreeArrays:
     """Read the splits of a gradient-boosted or random-forest model (continuous features)."""
     nodes: list[list[float]] = []
@@ -51,3 +77,7 @@ def tree_arrays(model) -> TreeArrays:
     feature, threshold, left, right, value = np.array(nodes).T
     return TreeArrays(np.array(roots), np.array(model.treeWeights), feature.astype(int), threshold,
                       left.astype(int), right.astype(int), value, max(t.depth for t in model.trees))
+
+
+# Fitted trees are sent to Python workers, which may lack this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.ranking import top_n
 from basketflow.operators import factors as fx
+from basketflow.operators import sgd_factors as sg
 from basketflow.operators.matrix import positive_matrix, user_item_matrix
 from basketflow.operators.interactions import clean_interactions
 from basketflow.plans import factors as fp
@@ -128,3 +129,16 @@ def test_sgd_models_same_seed_same_factors(spark, sf0001, kind):
     b = {(r.entity, r.id): (r.factors, r.bias) for r in fp.TRAINERS[kind](ctx.positive, spark).collect()}
     assert a == b
     assert all(np.isfinite(v[0]).all() for v in a.values())
+
+
+def test_sgd_blocks_follow_the_number_of_clients(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(sg, "BLOCK_IDS", 4)
+    pos = matrix_context(spark, sf0001).positive
+    clients = pos.select("client_id").distinct().count()
+    sizes = []
+    train = sg._block_trainer
+    monkeypatch.setattr(sg, "_block_trainer", lambda kind, sweep, stratum, *rest: sizes.append(stratum) or train(kind, sweep, stratum, *rest))
+    a, b = ({(r.entity, r.id): (r.factors, r.bias) for r in sg.train_bpr(p, spark, iterations=1).collect()}
+            for p in (pos, pos.repartition(5)))
+    assert a == b and len({i for side, i in a if side == "client"}) == clients
+    assert max(sizes) + 1 == max(sg.GRID, -(-max(clients, len(a) - clients) // 4)) > sg.GRID
