@@ -5,15 +5,17 @@ Training: implicit-feedback ALS (Hu, Koren and Volinsky 2008) is Spark ML's
 Spark ALS needs int ids, so dense codes map real ids in and out.
 
 Scoring answers "the best products for every client" over all client-product
-pairs without materialising them: clients and products are hashed into blocks
-of bounded size, every (client block, product block) pair is one unit of
-work, and inside a unit one numpy matrix product scores all pairs, masks
-the already-bought ones and keeps the top k per client.  Product blocks are
-broadcast if their measured bytes are few.  Otherwise each is copied for every
-group of client blocks, so a small number of product blocks still gives many
-join keys.  Only k rows per
-client and product block leave a unit, and the final top-n per client is a
-window with a partial limit before its shuffle.
+pairs without materialising them.  A catalogue of few measured bytes is sent to
+every task, sorted by falling vector length, and the clients stream past it in
+batches: a product's score is at most the two vectors' lengths multiplied, plus
+biases, so a client is done once no later product can reach its last place.
+Client vectors are shuffled once and no ranking follows.
+
+A larger catalogue is hashed into blocks, as are the clients, and every (client
+block, product block) pair is one unit of work.  Each product block is copied for
+every group of client blocks, so a small number of product blocks still gives many
+join keys.  Only k rows per client and product block leave a unit, and the final
+top-n per client is a window with a partial limit before its shuffle.
 """
 
 from __future__ import annotations
@@ -21,12 +23,13 @@ from __future__ import annotations
 import sys
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +39,7 @@ from basketflow.functions.ranking import dense_codes, top_n
 ALS_PARAMS = {"rank": 50, "regParam": 0.01, "maxIter": 20, "alpha": 1.0, "seed": 42}
 CLIENT_BLOCK = 1024
 PRODUCT_BLOCK = 4096
+SEARCH_BLOCK = 512      # products that a client meets before it is asked whether it is done
 GROUPED_BLOCKS = 16     # client blocks that meet one copy of a product block
 MAX_TASKS = 4096        # of one scoring job
 
@@ -100,20 +104,111 @@ def _stack(vectors) -> np.ndarray:
 
 
 def _top_cells(scores: np.ndarray, pids: np.ndarray, ks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(rows, columns) of each row's k best finite scores, ties to the lower product id."""
+    """(rows, columns) of each row's k best finite scores, ties to the lower product id.
+
+    ``pids`` are the columns' ids, or every cell's.
+    """
+    pids = np.broadcast_to(pids, scores.shape)
     n = scores.shape[1]
     most = int(min(ks.max(initial=0), n))
     if most <= 0:
         return np.empty(0, int), np.empty(0, int)
     least = np.partition(scores, n - most, axis=1)[:, n - most]
     rows, cols = np.nonzero((scores >= least[:, None]) & np.isfinite(scores))
-    order = np.lexsort((pids[cols], -scores[rows, cols], rows))
+    order = np.lexsort((pids[rows, cols], -scores[rows, cols], rows))
     rows, cols = rows[order], cols[order]
     place = np.arange(len(rows)) - np.searchsorted(rows, rows)
     kept = place < ks[rows]
     return rows[kept], cols[kept]
 
 
+@dataclass
+class Catalogue:
+    """Products by falling vector length."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    biases: np.ndarray
+
+    def __post_init__(self):
+        lengths = np.linalg.norm(self.vectors, axis=1) if len(self.ids) else np.zeros(0)
+        order = np.lexsort((self.ids, -lengths))
+        self.ids, self.vectors, self.biases = self.ids[order], self.vectors[order], self.biases[order]
+        self.lengths = lengths[order]
+        self.best_bias = np.maximum.accumulate(self.biases[::-1])[::-1]  # of a product and all after it
+        self.by_id = np.argsort(self.ids)
+
+    def places(self, ids: np.ndarray) -> np.ndarray:
+        """Places of the products with these ids; unknown ids are left out."""
+        if not len(self.ids):
+            return np.zeros(0, int)
+        found = self.by_id[np.minimum(np.searchsorted(self.ids, ids, sorter=self.by_id), len(self.ids) - 1)]
+        return found[self.ids[found] == ids]
+
+    def best(self, vectors: np.ndarray, biases: np.ndarray, ks: np.ndarray, known: list[np.ndarray],
+             block: int = SEARCH_BLOCK) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
+        """(row, rank, product id, score) of each row's ``ks`` best products without its ``known`` ones,
+        and how many pairs were scored."""
+        ks = np.minimum(ks, len(self.ids))
+        width = int(ks.max(initial=0))
+        scores, ids = np.full((len(ks), width), -np.inf), np.zeros((len(ks), width), np.int64)
+        places = [self.places(k) for k in known]
+        known_row = np.repeat(np.arange(len(ks)), [len(p) for p in places])
+        known_at = np.concatenate([np.zeros(0, int), *places])
+        order = np.argsort(known_at, kind="stable")
+        known_row, known_at = known_row[order], known_at[order]
+        reach, open_rows, pairs = np.linalg.norm(vectors, axis=1), np.flatnonzero(ks > 0), 0
+        for at in range(0, len(self.ids), block):
+            most = reach[open_rows] * self.lengths[at]
+            bound = most + self.best_bias[at] + biases[open_rows]
+            slack = 1e-9 * (most + abs(self.best_bias[at]) + np.abs(biases[open_rows]))  # rounding of sums
+            open_rows = open_rows[bound + slack >= scores[open_rows, ks[open_rows] - 1]]
+            if not len(open_rows):
+                break
+            here = slice(at, at + block)
+            new = vectors[open_rows] @ self.vectors[here].T + biases[open_rows, None] + self.biases[here]
+            pairs += new.size
+            first, last = np.searchsorted(known_at, [at, at + block])
+            row = np.full(len(ks), -1)
+            row[open_rows] = np.arange(len(open_rows))
+            hit = row[known_row[first:last]]
+            new[hit[hit >= 0], known_at[first:last][hit >= 0] - at] = -np.inf
+            both = np.hstack([scores[open_rows], new])
+            both_ids = np.hstack([ids[open_rows], np.broadcast_to(self.ids[here], new.shape)])
+            rows, cols = _top_cells(both, both_ids, ks[open_rows])
+            rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            scores[open_rows[rows], rank], ids[open_rows[rows], rank] = both[rows, cols], both_ids[rows, cols]
+        rows, rank = np.nonzero(np.isfinite(scores))
+        return rows, rank + 1, ids[rows, rank], scores[rows, rank], pairs
+
+
+def _past_catalogue(clients: DataFrame, products: DataFrame, excluded: DataFrame | None, tasks: int,
+                    batch: int, block: int) -> DataFrame:
+    """Top k products per client, all products being held by every task."""
+    rows = products.select("product_id", "factors", "bias").toPandas()
+    shared = clients.sparkSession.sparkContext.broadcast(Catalogue(
+        rows["product_id"].to_numpy(np.int64), _stack(rows["factors"]), rows["bias"].to_numpy(float)))
+
+    def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for at in range(0, len(part), batch):
+                some = part.iloc[at:at + batch]
+                known = [np.zeros(0, np.int64) if k is None else np.asarray(k, np.int64) for k in some["known"]]
+                found, rank, ids, scores, _ = shared.value.best(
+                    _stack(some["factors"]), some["bias"].to_numpy(float), some["k"].to_numpy(np.int64), known, block)
+                yield pd.DataFrame({"client_id": some["client_id"].to_numpy(np.int64)[found], "product_id": ids,
+                                    "score": scores, "rank": rank.astype(np.int32)})
+
+    clients = clients.repartition(tasks, "client_id")  # a small table may still be hours of work
+    if excluded is None:
+        clients = clients.withColumn("known", F.lit(None).cast("array<bigint>"))
+    else:  # at most the whole catalogue for a client
+        known = excluded.groupBy("client_id").agg(F.collect_set("product_id").alias("known"))
+        clients = clients.join(known, "client_id", "left")
+    return clients.select("client_id", "factors", "bias", "k", "known").mapInPandas(
+        search, "client_id long, product_id long, score double, rank int")
+
+
 def _score_units(units: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in units:
         out_c, out_p, out_s = [], [], []
@@ -157,6 +252,10 @@ def _field(name: str):
     return lambda e: e[name]
 
 
+def _limit(k: int | str) -> Column:
+    return (F.col(k) if isinstance(k, str) else F.lit(k)).cast("long")
+
+
 def blocked_top_k(clients: DataFrame, products: DataFrame, excluded: DataFrame | None,
                   k: int | str = 10, client_block: int = CLIENT_BLOCK,
                   product_block: int = PRODUCT_BLOCK) -> DataFrame:
@@ -168,11 +267,13 @@ def blocked_top_k(clients: DataFrame, products: DataFrame, excluded: DataFrame |
     Ties go to the lower product id.
     """
     n_clients = clients.count()
-    n_products = products.count()
     n_cb = max(1, math.ceil(n_clients / client_block))
+    if measured_bytes(products) <= BROADCAST_BYTES:
+        return _past_catalogue(clients.select("client_id", "factors", "bias", _limit(k).alias("k")), products, excluded,
+                               min(n_cb, MAX_TASKS), client_block, min(product_block, SEARCH_BLOCK))
+    n_products = products.count()
     n_pb = max(1, math.ceil(n_products / product_block))
-    kcol = F.col(k) if isinstance(k, str) else F.lit(k)
-    cl = clients.select("client_id", "factors", "bias", kcol.cast("long").alias("k"),
+    cl = clients.select("client_id", "factors", "bias", _limit(k).alias("k"),
                         F.pmod(F.xxhash64("client_id"), F.lit(n_cb)).cast("int").alias("cb"))
     pr = products.select("product_id", "factors", "bias",
                          F.pmod(F.xxhash64("product_id"), F.lit(n_pb)).cast("int").alias("pb"))
@@ -186,11 +287,8 @@ def blocked_top_k(clients: DataFrame, products: DataFrame, excluded: DataFrame |
     pblocks = _split(pr.groupBy("pb").agg(F.collect_list(F.struct(
         F.col("product_id").alias("id"), F.col("factors").alias("vec"), "bias")).alias("_b")),
         "p", ["id", "vec", "bias"])
-    if measured_bytes(pr) <= BROADCAST_BYTES:
-        units = cblocks.join(F.broadcast(pblocks), "pb")
-    else:
-        copies = pblocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-        units = cblocks.join(copies, ["pb", "group"])
+    copies = pblocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    units = cblocks.join(copies, ["pb", "group"])
     if excluded is not None:
         ex = (excluded.select("client_id", "product_id")
               .withColumn("cb", F.pmod(F.xxhash64("client_id"), F.lit(n_cb)).cast("int"))

@@ -48,6 +48,36 @@ def test_blocked_top_k_equals_brute_force(spark, monkeypatch, broadcast_bytes):
     assert got == _brute(xs, ys, excl, 10)
 
 
+def test_clients_stop_when_no_later_product_can_win():
+    rng = np.random.default_rng(3)
+    lengths = rng.lognormal(0, 1.5, 5000)
+    vectors = rng.normal(size=(5000, 8)) * lengths[:, None]
+    biases, ids = rng.normal(size=5000), rng.permutation(5000) + 10
+    catalogue = fx.Catalogue(ids, vectors, biases)
+    clients, own = rng.normal(size=(40, 8)), rng.normal(size=40)
+    ks = rng.integers(0, 12, 40)
+    known = [rng.choice(6000, 300, replace=False) for _ in ks]  # some of no product
+    rows, rank, found, scores, pairs = catalogue.best(clients, own, ks, known, 64)
+    every = clients @ vectors.T + own[:, None] + biases
+    for i, k in enumerate(ks):
+        allowed = ~np.isin(ids, known[i])
+        order = np.flatnonzero(allowed)[np.argsort(-every[i, allowed])][:k]
+        assert found[rows == i].tolist() == ids[order].tolist()
+        assert rank[rows == i].tolist() == list(range(1, k + 1))
+        assert np.allclose(scores[rows == i], every[i, order])
+    assert pairs < every.size / 4
+
+
+def test_top_k_without_products_or_clients(spark):
+    clients = spark.createDataFrame([(1, [1.0, 2.0], 0.0)], "client_id long, factors array<double>, bias double")
+    products = clients.withColumnRenamed("client_id", "product_id")
+    known = spark.createDataFrame([(1, 1)], "client_id long, product_id long")
+    assert fx.blocked_top_k(clients, products.limit(0), known).count() == 0
+    assert fx.blocked_top_k(clients.limit(0), products, known).count() == 0
+    assert fx.blocked_top_k(clients, products, known).count() == 0
+    assert [tuple(r) for r in fx.blocked_top_k(clients, products, None).collect()] == [(1, 1, 5.0, 1)]
+
+
 @pytest.fixture(scope="module")
 def als_ctx(spark, sf001):
     ctx = matrix_context(spark, sf001)
