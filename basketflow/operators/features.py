@@ -7,12 +7,14 @@ statistics are one-row global aggregates joined as a broadcast constant row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketflow.functions.joins import broadcast_if_small
-from basketflow.functions.quantiles import approx_quantiles, exact_quantiles
+from basketflow.functions.quantiles import approx_quantiles, unpivot, weighted_quantiles
 
 CLIENT_FEATURES = ["total_quantity", "avg_quantity", "std_quantity", "n_purchases",
                    "total_spent", "avg_price", "max_price"]
@@ -132,8 +134,15 @@ def _robust(rows: DataFrame, quartiles: DataFrame) -> DataFrame:
 
 
 def scaled_robust(rows: DataFrame, spark: SparkSession) -> DataFrame:
-    """Robust scaling with exact linearly interpolated quartiles."""
-    return _robust(rows, exact_quantiles(rows, spark, present(rows), [0.25, 0.5, 0.75]))
+    """Robust scaling with exact linearly interpolated quartiles.
+
+    All lines of a client have the same client features, and those of a product the
+    same product features, so each such combination is counted once with its lines.
+    """
+    sides = [[f for f in present(rows) if f.startswith(side)] for side in ("u_", "i_")]
+    cells = [unpivot(rows.groupBy(*side).agg(F.count(F.lit(1)).alias("weight")), side, "weight")
+             for side in sides if side]
+    return _robust(rows, weighted_quantiles(reduce(DataFrame.unionByName, cells), spark, [0.25, 0.5, 0.75]))
 
 
 def approx_scaled_robust(rows: DataFrame) -> DataFrame:
