@@ -9,9 +9,10 @@ An event more than 72 hours behind the latest event time of earlier batches is
 late: it goes to the late-events output and is not merged.
 
 The table has two parts.  Of the executions that may still change, each batch
-writes a new version, and the latest version counts.  An execution that has ended
-and is so old that all further events would be late is closed and not written
-again, so a batch only rewrites recent executions.  Every output is partitioned by batch number and a
+writes a new version, and the latest version counts.  An execution without events
+in the last 72 hours is set aside, ended or not, and not written again, so a batch only
+rewrites recent executions.  If it goes on after all, its later part is kept by itself
+and joined to the earlier one when the table is read.  Every output is partitioned by batch number and a
 repeated batch replaces its own partition, so a restart neither loses nor doubles
 anything.
 """
@@ -89,7 +90,7 @@ def merge_batch(events: DataFrame, batch_id: int, out_dir: str) -> None:
     latest = events.agg(F.max("ts").alias("ts")).crossJoin(seen).select(F.greatest("ts", "_seen").alias("max_ts"))
     states = merged(_open_states(spark, out_dir, batch_id).drop("batch_id", "closed").unionByName(
         event_state(marked.where(~late)))).crossJoin(F.broadcast(latest))
-    closed = F.col("ended_at").isNotNull() & _older(F.col("last_ts"), F.col("max_ts"))
+    closed = _older(F.col("last_ts"), F.col("max_ts"))
     write_batch(states.withColumn("closed", closed).drop("max_ts"), f"{out_dir}/status", batch_id, "closed")
     write_batch(latest, f"{out_dir}/progress", batch_id)
     events.unpersist()

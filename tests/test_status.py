@@ -91,6 +91,20 @@ def test_no_event_is_both_counted_and_late(spark, tmp_path):
     assert sorted(map(tuple, current_status(spark, out).collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_run_that_never_ends_is_set_aside(spark, tmp_path):
+    # Made-up events: "a" never ends and goes on long after it was set aside.
+    batches = [[_ev(1, "a", None, "running", 0), _ev(2, "a", "n1", "completed", 1)],
+               [_ev(3, "b", None, "running", 9000)], [_ev(4, "b", "n1", "completed", 9001)],
+               [_ev(5, "a", "n2", "completed", 9002)], [_ev(6, "c", None, "running", 30000)]]
+    out = str(tmp_path)
+    for number, rows in enumerate(batches):
+        merge_batch(spark.createDataFrame(rows, SCHEMAS["execution_events"]), number, out)
+    written = spark.read.parquet(f"{out}/status").where("execution_id = 'a'")
+    assert sorted(r.batch_id for r in written.collect()) == [0, 1, 3, 4]
+    expected = st.execution_status_rollup(spark.createDataFrame(sum(batches, []), SCHEMAS["execution_events"]))
+    assert sorted(map(tuple, current_status(spark, out).collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_execution_durations_equal_sql(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_same(wf.execution_durations(spark, folder), duck(wf.EXECUTION_DURATIONS_SQL, folder))
