@@ -186,15 +186,16 @@ def _past_catalogue(clients: DataFrame, products: DataFrame, excluded: DataFrame
                     batch: int, block: int) -> DataFrame:
     """Top k products per client, all products being held by every task."""
     rows = products.select("product_id", "factors", "bias").toPandas()
-    shared = clients.sparkSession.sparkContext.broadcast(Catalogue(
+    shared = clients.sparkSession.sparkContext.broadcast((  # plain arrays: workers may lack this package
         rows["product_id"].to_numpy(np.int64), _stack(rows["factors"]), rows["bias"].to_numpy(float)))
 
     def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        catalogue = Catalogue(*shared.value)
         for part in parts:
             for at in range(0, len(part), batch):
                 some = part.iloc[at:at + batch]
                 known = [np.zeros(0, np.int64) if k is None else np.asarray(k, np.int64) for k in some["known"]]
-                found, rank, ids, scores, _ = shared.value.best(
+                found, rank, ids, scores, _ = catalogue.best(
                     _stack(some["factors"]), some["bias"].to_numpy(float), some["k"].to_numpy(np.int64), known, block)
                 yield pd.DataFrame({"client_id": some["client_id"].to_numpy(np.int64)[found], "product_id": ids,
                                     "score": scores, "rank": rank.astype(np.int32)})
