@@ -133,15 +133,21 @@ def _robust(rows: DataFrame, quartiles: DataFrame) -> DataFrame:
     return out.select("line_id", *scaled)
 
 
-def scaled_robust(rows: DataFrame, spark: SparkSession) -> DataFrame:
+def scaled_robust(rows: DataFrame, spark: SparkSession, cf: DataFrame | None = None,
+                  pf: DataFrame | None = None) -> DataFrame:
     """Robust scaling with exact linearly interpolated quartiles.
 
     All lines of a client have the same client features, and those of a product the
-    same product features, so each such combination is counted once with its lines.
+    same product features, so each combination is counted once with its lines.  Given
+    the features of ``rows``' clients and products, their line counts serve as they are.
     """
-    sides = [[f for f in present(rows) if f.startswith(side)] for side in ("u_", "i_")]
-    cells = [unpivot(rows.groupBy(*side).agg(F.count(F.lit(1)).alias("weight")), side, "weight")
-             for side in sides if side]
+    if cf is not None and pf is not None:
+        u, i = feature_columns(cf, pf)
+        weighted = [u.withColumn("weight", F.col("u_n_purchases")), i.withColumn("weight", F.col("i_n_buyers"))]
+    else:
+        sides = [[f for f in present(rows) if f.startswith(side)] for side in ("u_", "i_")]
+        weighted = [rows.groupBy(*side).agg(F.count(F.lit(1)).alias("weight")) for side in sides if side]
+    cells = [unpivot(w, present(w), "weight") for w in weighted]
     return _robust(rows, weighted_quantiles(reduce(DataFrame.unionByName, cells), spark, [0.25, 0.5, 0.75]))
 
 
