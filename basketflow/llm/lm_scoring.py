@@ -51,6 +51,7 @@ PART_WORDS = 2_000_000  # that one copy of the network is trained on
 STEP_WORDS = 2048       # words between two updates
 DENSE = 128             # decisions nearest to the root, computed for all words at once
 BLOCK = 2048            # vectors that travel together
+PIECE = 128             # rows multiplied at once; for more, threads start that mostly wait and use a core each
 HELD_WORDS = 200_000    # distinct words that a task counts or remembers at a time
 
 
@@ -173,7 +174,7 @@ class Network:
         near = out[:DENSE]
         whose, number, sign = self._paths(codes, self.starts[:-1], self.middle)
         cells = whose * len(near) + number
-        x = (hidden @ near.T).ravel()[cells] * sign
+        x = _times(hidden, near.T).ravel()[cells] * sign
         far_whose, far, far_sign = self._paths(codes, self.middle, self.starts[1:])
         far_hidden, far_out = hidden[far_whose], out[far]
         far_x = np.einsum("ij,ij->i", far_hidden, far_out) * far_sign
@@ -185,7 +186,7 @@ class Network:
             error = np.zeros((len(codes), len(near)), np.float32)
             error.ravel()[cells] = sign * against / (1 + against)
             far_error = (far_sign * far_against / (1 + far_against))[:, None]
-            back = error @ near
+            back = _times(error, near)
             if len(far):
                 begins = np.flatnonzero(np.r_[True, far_whose[1:] != far_whose[:-1]])
                 back[far_whose[begins]] += np.add.reduceat(far_error * far_out, begins)
@@ -196,7 +197,8 @@ class Network:
             for i, k in enumerate(shifts):
                 to_words[k:k + len(inner)] += spread * places[i]
                 to_places[i] = np.einsum("ij,ij->j", spread, vectors[k:k + len(inner)])
-            self._move(np.arange(len(near)) + self.decisions, error.T @ hidden)
+            self._move(np.arange(len(near)) + self.decisions, sum(
+                error[i:i + PIECE].T @ hidden[i:i + PIECE] for i in range(0, len(hidden), PIECE)))
             self._move(*_summed(far + self.decisions, far_error * far_hidden))
             self._move(np.arange(self.words, self.decisions), to_places)
             self._move(*_summed(np.where(stream < 0, self.words - 1, stream), to_words))
@@ -213,6 +215,13 @@ class Network:
                                               for i in range(0, inner, STEP_WORDS))])
 
 
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    result = np.empty((len(rows), matrix.shape[1]), np.float32)
+    for i in range(0, len(rows), PIECE):
+        np.matmul(rows[i:i + PIECE], matrix, out=result[i:i + PIECE])
+    return result
+
+
 def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row once, with the sum of its values."""
     if not len(rows):

@@ -117,14 +117,15 @@ def new_shards(docs: DataFrame, old_shard: Column, n_old: int, n_new: int, id_co
 
 def reshard(docs: DataFrame, old_shard: Column, n_old: int, n_new: int, id_col: str = "doc_id",
             text_col: str = "text", folder: str | None = None) -> DataFrame:
-    """Rewrite the shards that change below ``folder``; returns all rows as id, text and ``shard``.
+    """Rewrite the shards that change below ``folder``; returns all rows with their ``shard``.
 
-    Files lie in ``shard=<number>`` folders.
+    Files lie in ``shard=<number>`` folders and hold all columns of ``docs``; a column
+    named ``shard`` is replaced.
     """
     spark = docs.sparkSession
     folder = folder or scratch_path(spark, "shards")
     shard, changed = new_shards(docs, old_shard, n_old, n_new, id_col, text_col)
-    dealt = docs.select(id_col, text_col, shard.alias("shard"))
+    dealt = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != "shard"], shard.alias("shard"))
     total = docs.agg(F.coalesce(F.sum(text_size(F.col(text_col))), F.lit(0))).first()[0]
     files = max(1, -(-total // (n_new * FILE_BYTES)))
     file = F.pmod(F.xxhash64(id_col), F.lit(files))

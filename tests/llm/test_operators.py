@@ -183,6 +183,10 @@ def test_resharding_moves_little_and_balances(spark, docs):
     assert all(sorted(g) == list(range(len(g))) for _, g in rows.groupby("shard")["slot"])
     moved = rows[rows["shard"] != rows["doc_id"] % 3]["size"].sum()
     assert moved < 0.42 * sizes.sum()  # two fifths must move
+    wide = made.select("*", (F.col("doc_id") * 2).alias("size"), F.lit("k").alias("key"), (F.col("doc_id") % 3).cast("int").alias("Shard"))
+    again = resharding.reshard(wide, F.col("Shard"), 3, 5)
+    assert again.columns == ["doc_id", "text", "size", "key", "shard"]
+    assert again.where("size = 2 * doc_id and key = 'k'").join(shards, ["doc_id", "shard"]).count() == 3000
     assert resharding.shard_contents(resharding.reshard(docs, F.lit(0), 1, 2)).count() == docs.count()
     assert resharding.shard_contents(resharding.reshard(empty(docs), F.lit(0), 1, 2)).count() == 0
 
