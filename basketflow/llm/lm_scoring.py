@@ -326,8 +326,10 @@ def pseudo_likelihood(texts: DataFrame, model: WindowModel, text_col: str = "tex
                 found[of_group] -= log_total[inner[of_group] - len(vocabulary)]
                 ends = np.cumsum([len(words) + WINDOW for words in texts])
                 lengths += map(len, texts)
-                sums += [float(found[end - WINDOW - len(words):end - WINDOW].sum()) for words, end in zip(texts, ends)]
-                rare += [[w for w in words if coder.known[w] >= len(vocabulary)] for words in texts]
+                for words, end in zip(texts, ends):
+                    own = slice(end - WINDOW - len(words), end - WINDOW)
+                    sums.append(float(found[own].sum()))
+                    rare.append([words[i] for i in np.flatnonzero(of_group[own])])
             yield pa.StructArray.from_arrays(
                 [pa.array(lengths, pa.int64()), pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.string()))],
                 ["n_words", "log_likelihood", "rare"])

@@ -206,6 +206,16 @@ def test_natural_word_order_is_likelier(spark, docs):
     assert lm_scoring.fit(empty(docs)).vocabulary == []
 
 
+def test_scores_do_not_depend_on_how_many_words_are_remembered(spark, monkeypatch):
+    # Made-up texts with far more rare words than a task remembers.
+    texts = spark.createDataFrame([(i, " ".join(f"w{i * j % 997}" for j in range(300))) for i in range(60)], "id int, text string")
+    model = lm_scoring.fit(texts)
+    before = sorted(lm_scoring.pseudo_likelihood(texts, model).collect())
+    monkeypatch.setattr(lm_scoring, "HELD_WORDS", 5)
+    after = sorted(lm_scoring.pseudo_likelihood(texts, model).collect())
+    assert [r.log_likelihood for r in after] == pytest.approx([r.log_likelihood for r in before])
+
+
 def test_rare_junk_words_are_less_likely_than_prose(spark):
     rnd = random.Random(6)
     # Made-up prose of 20,000 words, some far more frequent than others, and junk words that occur about once each.
