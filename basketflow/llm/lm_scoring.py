@@ -149,13 +149,14 @@ class Network:
         new.__dict__ |= state
         if learn:
             new.table, new.squares = state["table"].copy(), np.full(len(state["table"]), 1e-2, np.float32)
+            new.slots = np.zeros(len(new.table), np.int32)
         return new
 
     def _paths(self, codes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each decision on the codes' paths: whose it is, its number, and 1 for yes or -1."""
         length = (last - first)[codes]
         whose = np.repeat(np.arange(len(codes)), length)
-        branch = self.branches[np.arange(len(whose)) + np.repeat(first[codes] - np.cumsum(length) + length, length)]
+        branch = self.branches.take(np.arange(len(whose)) + np.repeat(first[codes] - np.cumsum(length) + length, length))
         return whose, branch >> 1, ((branch & 1) * 2 - 1).astype(np.float32)
 
     def run(self, stream: np.ndarray, learn: bool = False) -> np.ndarray:
@@ -165,7 +166,8 @@ class Network:
         codes, result = inner[at], np.zeros(len(inner))
         if not len(codes):
             return result
-        vectors, places = self.table[stream], self.table[self.words:self.decisions]
+        rows = np.where(stream < 0, self.words - 1, stream)  # edges have a vector too
+        vectors, places = self.table.take(rows, 0), self.table[self.words:self.decisions]
         shifts = [k for k in range(2 * WINDOW + 1) if k != WINDOW]
         hidden = sum(vectors[k:k + len(inner)] * place for k, place in zip(shifts, places))
         hidden = np.tanh(hidden[at])
@@ -174,9 +176,9 @@ class Network:
         near = out[:DENSE]
         whose, number, sign = self._paths(codes, self.starts[:-1], self.middle)
         cells = whose * len(near) + number
-        x = _times(hidden, near.T).ravel()[cells] * sign
+        x = _times(hidden, near.T).take(cells) * sign
         far_whose, far, far_sign = self._paths(codes, self.middle, self.starts[1:])
-        far_hidden, far_out = hidden[far_whose], out[far]
+        far_hidden, far_out = hidden.take(far_whose, 0), out.take(far, 0)
         far_x = np.einsum("ij,ij->i", far_hidden, far_out) * far_sign
         against, far_against = np.exp(-np.maximum(x, -80)), np.exp(-np.maximum(far_x, -80))  # odds
         if not learn:
@@ -188,8 +190,7 @@ class Network:
             far_error = (far_sign * far_against / (1 + far_against))[:, None]
             back = _times(error, near)
             if len(far):
-                begins = np.flatnonzero(np.r_[True, far_whose[1:] != far_whose[:-1]])
-                back[far_whose[begins]] += np.add.reduceat(far_error * far_out, begins)
+                _add_rows(back, far_whose, far_error * far_out)
             back *= 1 - hidden * hidden
             spread = np.zeros((len(inner), SIZE), np.float32)
             spread[at] = back
@@ -199,11 +200,20 @@ class Network:
                 to_places[i] = np.einsum("ij,ij->j", spread, vectors[k:k + len(inner)])
             self._move(np.arange(len(near)) + self.decisions, sum(
                 error[i:i + PIECE].T @ hidden[i:i + PIECE] for i in range(0, len(hidden), PIECE)))
-            self._move(*_summed(far + self.decisions, far_error * far_hidden))
+            self._move(*self._summed(far + self.decisions, far_error * far_hidden))
             self._move(np.arange(self.words, self.decisions), to_places)
-            self._move(*_summed(np.where(stream < 0, self.words - 1, stream), to_words))
+            self._move(*self._summed(rows, to_words))
         return result
 
+    def _summed(self, rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row of the table once, with the sum of its values."""
+        self.slots[rows] = np.arange(len(rows))
+        once = rows[self.slots[rows] == np.arange(len(rows))]
+        self.slots[once] = np.arange(len(once))
+        total = np.zeros((len(once), SIZE), np.float32)
+        _add_rows(total, self.slots[rows], values)
+        return once, total
+
     def _move(self, rows: np.ndarray, gradient: np.ndarray) -> None:
         """Adagrad with one rate for each vector."""
         self.squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / SIZE
@@ -222,14 +232,11 @@ def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return result
 
 
-def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row once, with the sum of its values."""
-    if not len(rows):
-        return rows, values
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order]
-    begins = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-    return rows[begins], np.add.reduceat(values[order], begins)
+def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each of ``values`` to its row; as complex numbers, two columns take one pass."""
+    pairs, values = total.view(np.complex64), values.view(np.complex64)
+    for column in range(pairs.shape[1]):
+        np.add.at(pairs[:, column], rows, values[:, column])
 
 
 def _words(batch: pa.Array) -> Iterator[list[list[str]]]:
