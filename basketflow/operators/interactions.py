@@ -23,11 +23,11 @@ JOINED_COLUMNS = ["line_id", "quantity", "unit_price", "client_id", "product_id"
                   "minimal_price"]
 
 
-def _orders_with_client(t: OrderTables) -> DataFrame:
-    """Orders whose client is a known client account: (delivery_order_id, client_id)."""
+def _orders_with_client(t: OrderTables, *others: str) -> DataFrame:
+    """Orders whose client is a known client account: (delivery_order_id, client_id, others)."""
     clients = t.clients.select(F.col("id").alias("client_id"))
     return (t.distinct_orders("client_id")
-            .select(F.col("id").alias("delivery_order_id"), "client_id")
+            .select(F.col("id").alias("delivery_order_id"), "client_id", *others)
             .join(clients, "client_id", "left_semi"))
 
 
@@ -36,16 +36,16 @@ def _line_rows(t: OrderTables, *required: str) -> DataFrame:
         F.col("id").alias("line_id"), "delivery_order_id", "product_id", "quantity", "unit_price")
 
 
-def clean_interactions(t: OrderTables) -> DataFrame:
+def clean_interactions(t: OrderTables, *order_columns: str) -> DataFrame:
     """One row per order line with a known order, client and product and non-null
     quantity, unit price and product minimal price.  Zero and negative quantities
-    (returns) and zero prices are kept."""
+    (returns) and zero prices are kept.  ``order_columns`` of the line's order follow."""
     products = (t.products.where(F.col("minimal_price").isNotNull())
                 .select(F.col("id").alias("product_id"), "minimal_price"))
     lines = _line_rows(t, "product_id", "quantity", "unit_price")
-    return (lines.join(_orders_with_client(t), "delivery_order_id")
+    return (lines.join(_orders_with_client(t, *order_columns), "delivery_order_id")
             .join(products, "product_id")
-            .select(*CLEAN_COLUMNS))
+            .select(*CLEAN_COLUMNS, *order_columns))
 
 
 def _matched_lines(t: OrderTables) -> DataFrame:

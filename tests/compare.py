@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import date
 
 import duckdb
 import pandas as pd
@@ -41,6 +42,8 @@ def _norm(v, digits):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, date):  # DuckDB's dates come as timestamps
+        return pd.Timestamp(v)
     return v
 
 
