@@ -277,7 +277,7 @@ def train_round(texts: DataFrame, parts: int, coder: tuple[list[str], int], netw
         mean = (total / np.maximum(changed, 1)).astype(np.float32)
         return pd.DataFrame({"at": rows["at"][:1], "change": [mean.tobytes()]})
 
-    changes = texts.repartition(parts, "part").sortWithinPartitions("part", F.xxhash64("text"), "text").mapInArrow(
+    changes = texts.repartitionById(parts, F.col("part")).sortWithinPartitions("part", F.xxhash64("text"), "text").mapInArrow(
         train, "at long, change binary")
     for row in changes.groupBy("at").applyInPandas(average, "at long, change binary").toLocalIterator():
         network.table[row.at:row.at + BLOCK] += np.frombuffer(row.change, np.float32).reshape(-1, SIZE)
@@ -304,7 +304,7 @@ def fit(texts: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> Windo
     parts = max(1, round((frequent["n"].sum() + group_counts.sum()) / (rounds * PART_WORDS)))
     dealt = texts.select(F.col(text_col).alias("text")).withColumn("part", F.pmod(F.xxhash64("text"), F.lit(parts * rounds)))
     for k in range(rounds):
-        mine = dealt.where(F.col("part") % rounds == k).select("part", "text")
+        mine = dealt.where(F.col("part") % rounds == k).select(F.floor(F.col("part") / rounds).cast("int").alias("part"), "text")
         train_round(mine, parts, (vocabulary, len(group_counts)), network)
     return WindowModel(vocabulary, group_counts, counts, network)
 
