@@ -1,9 +1,12 @@
 """Weightings, neighbour models and their answers."""
 
+import re
+
 import pytest
 from compare import assert_same, duck
 
 from basketflow.operators import neighbors as nbr
+from basketflow.operators import recommend as rec
 from basketflow.operators import weights as wt
 from basketflow.plans import neighbours as nb
 
@@ -72,3 +75,30 @@ def test_blocked_list_removed_before_cut(spark, sf001):
     sql = nb.NEW_ITEMS_COSINE_SQL.replace(
         "FROM s WHERE NOT EXISTS", f"FROM s WHERE s.product_id NOT IN ({ids}) AND NOT EXISTS")
     assert_same(out, duck(sql, sf001))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_are_summed_before_any_shuffle(spark):
+    # Client 1 bought everything and client 2 only two products, one of them twice.
+    rows = [(1, p, float(p)) for p in range(1, 41)] + [(2, 3, 1.0), (2, 3, 1.0), (2, 5, 4.0)]
+    weights = _pos(spark, rows).withColumnRenamed("rating", "weight")
+    sim = nbr.pair_similarity(weights, block=20)
+    assert not re.search(r"hashpartitioning\(product_id#\d+L, neighbor_id", _plan(sim))
+    found = {(r.product_id, r.neighbor_id): r.sim for r in sim.collect()}
+    assert found == {(i, j): float(i * j) + {3: 2.0, 5: 4.0}.get(i, 0.0) * {3: 2.0, 5: 4.0}.get(j, 0.0)
+                     for i in range(1, 41) for j in range(1, 41)}
+    best = nbr.neighbors(weights, k=3, block=20).where("product_id = 3").orderBy("rank").collect()
+    assert [r.neighbor_id for r in best] == [40, 39, 38]
+
+
+def test_scores_are_summed_where_the_ratings_are(spark):
+    ratings = _pos(spark, [(1, 10, 2.0), (1, 11, 1.0), (2, 10, 1.0)])
+    near = spark.createDataFrame([(10, 11, 1, 0.5), (10, 12, 2, 0.25), (11, 12, 1, 1.0)],
+                                 "product_id long, neighbor_id long, rank int, sim double")
+    scores = rec.neighbor_scores(ratings, near, ratings.select("client_id", "product_id"))
+    assert not re.search(r"hashpartitioning\(client_id#\d+L, product_id", _plan(scores))
+    assert sorted(map(tuple, scores.collect())) == [(1, 12, 1.5), (2, 11, 0.5), (2, 12, 0.25)]
+    assert rec.neighbor_scores(ratings, near, None).count() == 4
