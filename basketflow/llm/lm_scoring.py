@@ -3,8 +3,9 @@
 The network predicts a word from the four words on each side of it.  A text's score
 is the sum of its words' log-probabilities, each word masked in turn.
 
-*Words.*  Every word that occurs ``LEAST`` times in the corpus has vectors of its own,
-so the vocabulary grows with the corpus.  A rarer word, of which a network could
+*Words.*  A word that occurs ``LEAST`` times in the corpus has vectors of its own.  If
+these are more than ``VOCABULARY`` words, it has to occur more often, so that the network
+fits into one machine however large the corpus.  A rarer word, of which a network could
 learn little, shares vectors with rare words of the same ending, and pays for its own
 share among them.  These shares are too many for one machine, so they are joined to
 the texts' words.
@@ -42,6 +43,7 @@ from basketflow.llm.batches import runs, slices
 from basketflow.sources.warehouse import materialize
 
 LEAST = 20              # occurrences of a word with vectors of its own
+VOCABULARY = 200_000    # words with vectors of their own, at most
 ENDING = 3              # characters by which rarer words are grouped
 WINDOW = 4              # words on each side
 SIZE = 16               # of a vector; the hidden layer's last unit is always 1
@@ -292,16 +294,27 @@ class WindowModel:
     network: Network
 
 
+def _least(counts: DataFrame) -> int:
+    """How often a word has to occur to have vectors of its own."""
+    words = 0
+    for row in counts.where(F.col("n") >= LEAST).groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
+        words += row.words
+        if words > VOCABULARY:
+            return row.n + 1
+    return LEAST
+
+
 def fit(texts: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> WindowModel:
     """Count the words of all texts and train the network on them."""
     counts = materialize(word_counts(texts, text_col), texts.sparkSession, "word-counts")
-    frequent = counts.where(F.col("n") >= LEAST).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    least = _least(counts)
+    frequent = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
     vocabulary = frequent["word"].tolist()
     group_counts = np.zeros(len(vocabulary) // 4 + 64)
-    for row in counts.where(F.col("n") < LEAST).groupBy(_group(len(group_counts)).alias("g")).agg(F.sum("n").alias("n")).collect():
+    for row in counts.where(F.col("n") < least).groupBy(_group(len(group_counts)).alias("g")).agg(F.sum("n").alias("n")).collect():
         group_counts[row.g] = row.n
     network = Network(np.r_[frequent["n"].to_numpy(float), np.maximum(group_counts, 0.5)])
-    parts = max(1, round((frequent["n"].sum() + group_counts.sum()) / (rounds * PART_WORDS)))
+    parts = max(1, round((frequent["n"].sum() + group_counts.sum()) / (max(1, rounds) * PART_WORDS)))
     dealt = texts.select(F.col(text_col).alias("text")).withColumn("part", F.pmod(F.xxhash64("text"), F.lit(parts * rounds)))
     for k in range(rounds):
         mine = dealt.where(F.col("part") % rounds == k).select(F.floor(F.col("part") / rounds).cast("int").alias("part"), "text")

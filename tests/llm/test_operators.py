@@ -216,6 +216,16 @@ def test_scores_do_not_depend_on_how_many_words_are_remembered(spark, monkeypatc
     assert [r.log_likelihood for r in after] == pytest.approx([r.log_likelihood for r in before])
 
 
+def test_vocabulary_is_bounded(spark, monkeypatch):
+    # Made-up texts in which word k occurs 30 * k times.
+    texts = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(1, 10) for _ in range(k))) for i in range(30)], "id int, text string")
+    monkeypatch.setattr(lm_scoring, "VOCABULARY", 4)
+    model = lm_scoring.fit(texts)
+    assert model.vocabulary == ["w9", "w8", "w7", "w6"]
+    scored = lm_scoring.pseudo_likelihood(texts, model).collect()
+    assert all(r.n_words == 45 and np.isfinite(r.log_likelihood) and r.log_likelihood < 0 for r in scored)
+
+
 def test_rare_junk_words_are_less_likely_than_prose(spark):
     rnd = random.Random(6)
     # Made-up prose of 20,000 words, some far more frequent than others, and junk words that occur about once each.
