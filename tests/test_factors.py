@@ -172,3 +172,9 @@ def test_sgd_blocks_follow_the_number_of_clients(spark, sf0001, monkeypatch):
             for p in (pos, pos.repartition(5)))
     assert a == b and len({i for side, i in a if side == "client"}) == clients
     assert max(sizes) + 1 == max(sg.GRID, -(-max(clients, len(a) - clients) // 4)) > sg.GRID
+
+
+def test_every_row_is_added_to_its_place():
+    table, rows, values = np.zeros((4, 3)), np.array([2, 0, 2]), np.arange(9.0).reshape(3, 3)
+    np.add.at(table.reshape(-1), sg._cells(rows, 3), values.ravel())
+    assert table.tolist() == [[3, 4, 5], [0, 0, 0], [6, 8, 10], [0, 0, 0]]
