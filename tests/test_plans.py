@@ -21,8 +21,9 @@ def test_line_filters_reach_the_scan(spark, sf001, capsys):
 
 def test_top_k_is_limited_before_its_shuffle_and_pairs_are_partially_summed(spark, sf001, capsys):
     ctx = matrix_context(spark, sf001)
-    plan = _plan(nbr.neighbors(wt.cosine_product_norms(ctx.positive)), capsys, mode="simple")
+    plan = _plan(nbr.neighbors(wt.cosine_product_norms(ctx.positive), block=5_000), capsys, mode="simple")
     partial = plan.index("WindowGroupLimit")
     assert "Partial" in plan[partial:]
-    assert "partial_sum" in plan
-    assert "_blk" in plan and "_a#" in plan and "_b#" in plan
+    summed = plan.index("MapInPandas similar")  # each pair has its whole sum here, before any shuffle of pairs
+    assert plan.index("Partial") < summed
+    assert "neighbor_id" not in plan[summed:].split("\n", 1)[1] and "Join" not in plan
