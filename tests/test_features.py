@@ -103,3 +103,9 @@ def test_one_hot_columns_declared_and_default(spark):
     assert only_c.columns == ["id", "d", "c_vector"]
     labels = [r.label for r in ft.category_labels(df, "c").orderBy("_idx").collect()]
     assert labels == ["c=a", "c=b"]
+
+
+@pytest.mark.parametrize("job", ["scaled_standard"])
+def test_scaling_passes_read_written_lines(spark, sf0001, job):
+    read = getattr(fp, job)(spark, sf0001).inputFiles()
+    assert read and not [f for f in read if "delivery_order" in f]
