@@ -81,3 +81,20 @@ def test_predicted_quantities_agree_with_the_ranking(spark, sf0001, monkeypatch)
            for r in serving.predict_quantities(spark, sf0001, pairs).collect()}
     assert got == {**known, (-1, 1): 0.0, (next(iter(known))[0], -1): 0.0}
     assert serving.predict_quantities(spark, sf0001).where("predicted_quantity < 0").count() == 0
+
+
+@pytest.mark.parametrize("job", ["answer_requests"])
+def test_regressors_train_on_lines_written_once(spark, sf0001, monkeypatch, job):
+    read = []
+
+    def fit(rows, *args):
+        read.extend(rows.inputFiles())
+        raise InterruptedError
+
+    monkeypatch.setattr(rg, "fit_repurchase", fit)
+    monkeypatch.setattr(serving, "load_model", lambda *args: None)
+    monkeypatch.setattr(serving, "train_recommender", lambda *args: "folder")
+    monkeypatch.setattr(serving, "default_recommender", lambda *args: ("als", None, None))
+    with pytest.raises(InterruptedError):
+        getattr(serving, job)(spark, sf0001)
+    assert read and not [f for f in read if sf0001 in f]  # the order tables aren't joined again in each pass
