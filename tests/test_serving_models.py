@@ -83,7 +83,7 @@ def test_predicted_quantities_agree_with_the_ranking(spark, sf0001, monkeypatch)
     assert serving.predict_quantities(spark, sf0001).where("predicted_quantity < 0").count() == 0
 
 
-@pytest.mark.parametrize("job", ["answer_requests", "repurchase_for_all_clients", "repurchase_rf"])
+@pytest.mark.parametrize("job", ["answer_requests", "repurchase_for_all_clients", "repurchase_rf", "train_models"])
 def test_regressors_train_on_lines_written_once(spark, sf0001, monkeypatch, job):
     read = []
 
