@@ -105,7 +105,7 @@ def test_one_hot_columns_declared_and_default(spark):
     assert labels == ["c=a", "c=b"]
 
 
-@pytest.mark.parametrize("job", ["scaled_standard", "approx_scaled_robust"])
+@pytest.mark.parametrize("job", ["scaled_standard", "approx_scaled_robust", "ml_node_modes"])
 def test_scaling_passes_read_written_lines(spark, sf0001, job):
     read = getattr(fp, job)(spark, sf0001).inputFiles()
     assert read and not [f for f in read if "delivery_order" in f]
