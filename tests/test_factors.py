@@ -68,6 +68,16 @@ def test_clients_stop_when_no_later_product_can_win():
     assert pairs < every.size / 4
 
 
+def test_only_clients_with_a_better_product_are_ranked_anew(monkeypatch):
+    rng, ranked = np.random.default_rng(5), []
+    top_cells = fx.top_cells
+    monkeypatch.setattr(fx, "top_cells", lambda scores, *rest: ranked.append(len(scores)) or top_cells(scores, *rest))
+    vectors = rng.normal(size=(5000, 8))
+    catalogue = fx.Catalogue(np.arange(5000), vectors / np.linalg.norm(vectors, axis=1)[:, None], np.zeros(5000))
+    pairs = catalogue.best(rng.normal(size=(50, 8)), np.zeros(50), np.full(50, 10), [np.zeros(0, int)] * 50, 50)[-1]
+    assert pairs == 50 * 5000 and sum(ranked) < 50 * 100 / 2  # 100 blocks met all 50 clients
+
+
 def test_top_k_without_products_or_clients(spark):
     clients = spark.createDataFrame([(1, [1.0, 2.0], 0.0)], "client_id long, factors array<double>, bias double")
     products = clients.withColumnRenamed("client_id", "product_id")
