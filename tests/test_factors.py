@@ -184,6 +184,20 @@ def test_sgd_blocks_follow_the_number_of_clients(spark, sf0001, monkeypatch):
     assert max(sizes) + 1 == max(sg.GRID, -(-max(clients, len(a) - clients) // 4)) > sg.GRID
 
 
+def test_many_purchases_are_spread_over_more_blocks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(sg, "MANY_PURCHASES", 10)
+    strata, train = set(), sg._block_trainer
+    monkeypatch.setattr(sg, "_block_trainer", lambda kind, sweep, stratum, *rest: strata.add(stratum) or train(kind, sweep, stratum, *rest))
+    assert sg.train_bpr(matrix_context(spark, sf0001).positive, spark, iterations=1).count() > 0
+    assert strata == set(range(sg.WIDE_GRID))
+
+
+def test_only_adaptive_steps_keep_gradients(spark):
+    ids = spark.range(3)
+    assert {len(r.g) for r in sg._start(ids, sg.CLIENT, 4, 1, adaptive=False).collect()} == {0}
+    assert {len(r.g) for r in sg._start(ids, sg.CLIENT, 4, 1, adaptive=True).collect()} == {5}
+
+
 def test_every_row_is_added_to_its_place():
     table, rows, values = np.zeros((4, 3)), np.array([2, 0, 2]), np.arange(9.0).reshape(3, 3)
     np.add.at(table.reshape(-1), sg._cells(rows, 3), values.ravel())
