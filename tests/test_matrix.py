@@ -61,6 +61,12 @@ def test_pivot_has_a_place_for_every_product(spark):
     assert pivot_client_product(rows.limit(0), spark).count() == 0
 
 
+def test_pivot_rows_without_purchases_look_nothing_up(spark, capsys):
+    rows = spark.createDataFrame([(1, 10, 5.0)], "client_id long, product_id long, rating double")
+    pivot_client_product(rows, spark).explain()
+    assert "isnull(cells" in (plan := capsys.readouterr().out) and "THEN array_repeat(0.0" in plan
+
+
 def test_dense_codes_unsorted_ids(spark):
     ids = spark.createDataFrame([(30,), (10,), (20,), (10,), (None,)], "id long")
     got = {r.id: r.code for r in dense_codes(ids, spark, "id").collect()}
